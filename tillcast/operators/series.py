@@ -81,14 +81,21 @@ def complete_forward_label(df: DataFrame, horizon: int = S.HORIZON_DAYS, label:
 
 def placeholder_label(df: DataFrame, horizon: int = S.HORIZON_DAYS, label: str = S.LABEL_COL,
                       keys: tuple[str, ...] = S.KEYS) -> DataFrame:
-    """Sum of units over rows t - horizon + 2 .. t + 1 (one row ahead only).
-
-    NULL unless all ``horizon`` rows exist and have units. This label overlaps
-    the lag and mean features; it is kept to reproduce the published run.
+    """The published run's label: next-row units summed over the last ``horizon`` rows.
+
+    Each row first takes the units of the row after it; the label is the sum
+    of that value over the current and the ``horizon - 1`` previous rows, so
+    it covers rows t - horizon + 2 .. t + 1. It is NULL unless all
+    ``horizon`` rows of the frame exist and carry a next value, which makes
+    it NULL on a series' first ``horizon - 1`` rows and its last row. This
+    label overlaps the lag and mean features; it is kept to reproduce the
+    published run.
     """
-    frame = series_window(keys).rowsBetween(-(horizon - 2), 1)
-    full = F.count("units").over(frame) == F.lit(horizon)
-    return df.select("*", F.when(full, F.sum("units").over(frame)).alias(label))
+    w = series_window(keys)
+    with_next = df.select("*", F.lead("units").over(w).alias("_next_units"))
+    frame = w.rowsBetween(-(horizon - 1), 0)
+    full = F.count("_next_units").over(frame) == F.lit(horizon)
+    return with_next.select(*df.columns, F.when(full, F.sum("_next_units").over(frame)).alias(label))
 
 
 def series_row_counts(df: DataFrame, keys: tuple[str, ...] = S.KEYS, name: str = "n_rows") -> DataFrame:

@@ -131,11 +131,15 @@ FROM daily
 WINDOW f AS (PARTITION BY store_id, sku_id ORDER BY ds ROWS BETWEEN 1 FOLLOWING AND 7 FOLLOWING)
 """
 
-PLACEHOLDER_LABEL = "WITH " + _DAILY + """
+PLACEHOLDER_LABEL = "WITH " + _DAILY + """,
+nxt AS (
+  SELECT store_id, sku_id, ds, LEAD(units) OVER (PARTITION BY store_id, sku_id ORDER BY ds) AS next_units
+  FROM daily
+)
 SELECT store_id, sku_id, ds,
-       CASE WHEN COUNT(units) OVER p = 7 THEN SUM(units) OVER p END AS y_units_h7
-FROM daily
-WINDOW p AS (PARTITION BY store_id, sku_id ORDER BY ds ROWS BETWEEN 5 PRECEDING AND 1 FOLLOWING)
+       CASE WHEN COUNT(next_units) OVER p = 7 THEN SUM(next_units) OVER p END AS y_units_h7
+FROM nxt
+WINDOW p AS (PARTITION BY store_id, sku_id ORDER BY ds ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 """
 
 TIME_SPLIT = "WITH " + _DAILY + """,

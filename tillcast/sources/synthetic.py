@@ -21,10 +21,11 @@ from tillcast.functions.draws import integers, normal, uniform
 
 
 def synthetic_demand(spark: SparkSession, n_stores: int = 3, n_skus: int = 4, n_days: int = 540,
-                     seed: int = 42, start: dt.date | str = "2021-01-01") -> DataFrame:
+                     seed: int = 42, start: dt.date | str = "2021-01-01",
+                     partitions: int | None = None) -> DataFrame:
     """The panel with columns store_id, sku_id, ds, t, units, avg_price, promo_touches."""
     start = start if isinstance(start, dt.date) else dt.date.fromisoformat(start)
-    grid = spark.range(n_stores * n_skus * n_days).select(
+    grid = spark.range(0, n_stores * n_skus * n_days, 1, partitions).select(
         (F.col("id") / F.lit(n_days)).cast("long").alias("series"),
         (F.col("id") % F.lit(n_days)).cast("int").alias("t"),
     )
