@@ -87,7 +87,7 @@ def test_eval_curve_ends_at_model_rmse(spark, small_frame, small_model):
     assert curve[-1] == pytest.approx(rmse, rel=1e-9)
 
 
-def test_published_smoke_configuration_passes_loose_gate(spark):
+def test_smoke_configuration_passes_loose_gate(spark):
     features = features_from_daily(synthetic_demand(spark).drop("t"))
     tf = build_training_frame(features, labeller="placeholder")
     model, _ = G.trained_model(spark, tf.train, G.TreeParams(n_estimators=60, max_depth=4, learning_rate=0.1))

@@ -1,4 +1,4 @@
-"""The seeded synthetic panel and the published run's row counts."""
+"""The seeded synthetic panel and the smoke configuration's row counts."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ def test_same_table_for_any_partitioning(spark):
     assert sorted(synthetic_demand(spark, seed=43).collect()) != a
 
 
-def test_published_row_counts(spark):
+def test_smoke_configuration_row_counts(spark):
     features = features_from_daily(synthetic_demand(spark).drop("t"))
     assert features.count() == 6144
     assert features.agg(F.min("ds"), F.max("ds")).first() == (dt.date(2021, 1, 29), dt.date(2022, 6, 24))

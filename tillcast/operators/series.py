@@ -81,15 +81,15 @@ def complete_forward_label(df: DataFrame, horizon: int = S.HORIZON_DAYS, label:
 
 def placeholder_label(df: DataFrame, horizon: int = S.HORIZON_DAYS, label: str = S.LABEL_COL,
                       keys: tuple[str, ...] = S.KEYS) -> DataFrame:
-    """The published run's label: next-row units summed over the last ``horizon`` rows.
+    """The placeholder label: next-row units summed over the last ``horizon`` rows.
 
     Each row first takes the units of the row after it; the label is the sum
     of that value over the current and the ``horizon - 1`` previous rows, so
     it covers rows t - horizon + 2 .. t + 1. It is NULL unless all
     ``horizon`` rows of the frame exist and carry a next value, which makes
     it NULL on a series' first ``horizon - 1`` rows and its last row. This
-    label overlaps the lag and mean features; it is kept to reproduce the
-    published run.
+    label overlaps the lag and mean features; it is offered to compare with
+    models trained on it, not as a forecasting target.
     """
     w = series_window(keys)
     with_next = df.select("*", F.lead("units").over(w).alias("_next_units"))

@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB that states what the deterministic jobs return.
+"""DuckDB SQL that states what the deterministic jobs return.
 
 Each constant is a complete query over the input tables registered as
 views under their own names (``pos_daily``, ``forecasts``,

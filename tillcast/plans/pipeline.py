@@ -90,7 +90,7 @@ def forecast_training_run(spark: SparkSession, data_dir: str, registry_dir: str
     return spark.createDataFrame([tuple(summary.values())], RUN_ROW)
 
 
-# Tree preset of the published smoke run.
+# Tree preset of the quick smoke run.
 SMOKE_TREES = G.TreeParams(n_estimators=300, max_depth=6, learning_rate=0.05)
 
 SUMMARY_ROW = (
@@ -104,7 +104,7 @@ def panel_forecast_run(spark: SparkSession, daily: DataFrame, run_dir: str, para
                        threshold: float = S.WMAPE_THRESHOLD, labeller: str = "placeholder") -> DataFrame:
     """Smoke run over a daily panel: features, split, trees, holdout metrics and gate.
 
-    With ``labeller="placeholder"`` this is the project's published run.
+    With the placeholder label and ``SMOKE_TREES`` this is the classic smoke run.
     Saves the model and writes the metrics and gate record under ``run_dir``.
     """
     feature_rows = write_parquet(features_from_daily(daily), f"{run_dir}/features", label="features")

@@ -1,7 +1,7 @@
 """Jobs over the till lines: scans, rollups, features, labels and splits.
 
 Each job takes ``(spark, data_dir)``, where ``data_dir`` holds the input
-tables as ``<name>.parquet``, plus keyword parameters with the project's
+tables as ``<name>.parquet``, plus keyword parameters with the library's
 defaults. Jobs that must persist their result write it under the session's
 workspace (see ``tillcast.session``) and return the table read back.
 """
@@ -115,7 +115,7 @@ def forward_label(spark: SparkSession, data_dir: str, horizon: int = S.HORIZON_D
 
 
 def placeholder_label(spark: SparkSession, data_dir: str, horizon: int = S.HORIZON_DAYS) -> DataFrame:
-    """The one-row-ahead label of the published run, over the daily rollup."""
+    """The one-row-ahead placeholder label over the daily rollup."""
     return series.placeholder_label(_daily(spark, data_dir).select(*S.KEYS, "ds", "units"), horizon).drop("units")
 
 
@@ -165,7 +165,7 @@ def feature_table(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
 
 def feature_table_sql(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
                       lookback_days: int = S.LOOKBACK_DAYS) -> DataFrame:
-    """The feature build run as the project's SQL text, source bound as an identifier."""
+    """The feature build as Spark SQL text, with the source bound as an identifier."""
     view = f"pos_daily_{uuid.uuid4().hex[:8]}"
     read_pos_daily(spark, data_dir).createOrReplaceTempView(view)
     return run_feature_sql(spark, view, as_of, lookback_days)

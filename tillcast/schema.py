@@ -13,7 +13,7 @@ LAG_STEPS: tuple[int, ...] = (1, 7, 14, 28)
 
 # Trailing-mean windows in rows (named units_ma_7 and units_ma_28).
 MA_WINDOWS: tuple[int, ...] = (7, 28)
-# The project's SQL file averages one row fewer under the same names.
+# The SQL form of the feature build averages one row fewer under the same names.
 MA_WINDOWS_SQL: tuple[int, ...] = (6, 27)
 
 # Model inputs, in the order the model reads them.

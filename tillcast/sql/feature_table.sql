@@ -1,4 +1,4 @@
--- Daily feature table as the project's SQL file defines it.
+-- Daily feature table, SQL form of the feature build.
 -- Parameters: :source (table or view of till lines), :as_of (DATE), :lookback_days.
 -- Differences from the DataFrame build: units_ma_7 and units_ma_28 average the
 -- previous 6 and 27 rows, and week_of_year is the Sunday-start week (0-53).
