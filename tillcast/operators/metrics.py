@@ -50,17 +50,19 @@ def error_metrics(pairs: DataFrame, group_cols: list[str] | tuple[str, ...] = ()
 def usable_forecasts(forecasts: DataFrame) -> DataFrame:
     """Forecast rows with a value (not NULL, not NaN), one per run, series and day.
 
-    Rows equal on (run_id, store_id, sku_id, ds) are copies, so keeping one
-    of each is exact.
+    Rows equal on (run_id, store_id, sku_id, ds) are copies, so a plain
+    ``distinct`` over the kept columns is exact; it compiles to a partial
+    hash aggregate (map-side de-duplication), unlike ``dropDuplicates``,
+    whose first-value buffers for string columns need a sort-based aggregate.
     """
     valid = forecasts.where(F.col("yhat").isNotNull() & ~F.isnan("yhat"))
-    return valid.dropDuplicates(["run_id", *S.KEYS, "ds"])
+    return valid.select("run_id", "model", *S.KEYS, "ds", "yhat").distinct()
 
 
 def forecast_pairs(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
     """Inner equi-join of usable forecasts with actual daily units (``y``)."""
     actual = daily.select(*S.KEYS, "ds", F.col("units").alias("y")).where(F.col("y").isNotNull())
-    fc = usable_forecasts(forecasts).select("run_id", "model", *S.KEYS, "ds", "yhat")
+    fc = usable_forecasts(forecasts)
     return fc.join(actual, [*S.KEYS, "ds"], "inner").select(
         "run_id", "model", *S.KEYS, "ds", "y", "yhat"
     )
@@ -68,9 +70,9 @@ def forecast_pairs(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
 
 def forecast_coverage(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
     """Per run: distinct forecast days, days without a value, matched and unmatched."""
-    fc = forecasts.dropDuplicates(["run_id", *S.KEYS, "ds"]).select(
-        "run_id", "model", *S.KEYS, "ds", "yhat"
-    )
+    fc = forecasts.select(
+        "run_id", "model", *S.KEYS, "ds", F.nanvl("yhat", F.lit(None).cast("double")).alias("yhat")
+    ).distinct()
     actual = daily.where(F.col("units").isNotNull()).select(*S.KEYS, "ds", F.lit(True).alias("_sold"))
     missing = F.col("yhat").isNull() | F.isnan("yhat")
     counted = fc.join(actual, [*S.KEYS, "ds"], "left").groupBy("run_id", "model").agg(

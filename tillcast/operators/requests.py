@@ -132,20 +132,22 @@ def answer_requests(decoded: DataFrame, score: "callable") -> DataFrame:
     """One response per log row: JSON for 'ok' requests, NULL otherwise.
 
     ``score`` maps a frame with the 12 input columns to the same frame plus
-    ``yhat``. Items are exploded, scored, then gathered back per log row
-    ordered by position; a group is bounded by the size of one request.
+    ``yhat``. Every log row is exploded into its items (a row without items
+    keeps one empty item), scored, and gathered back by its ``_row`` id in
+    position order: one shuffle, no join. A group holds one request's items.
     """
-    items = request_items(decoded, keep_row=True)
-    scored = score(items).select("_row", "position", "yhat")
-    gathered = scored.groupBy("_row").agg(
-        F.array_sort(F.collect_list(F.struct("position", "yhat"))).alias("_answers")
-    )
+    log_cols = ["_row", "request_id", "received_at", "route", "status", "store_id", "sku_id"]
+    exploded = decoded.select(*log_cols, F.posexplode_outer("items").alias("position", "_features"))
+    items = exploded.select(*log_cols, "position", *input_columns(F.col("_features")))
+    scored = score(items)
+    answer = F.when(F.col("position").isNotNull(), F.struct("position", "yhat"))
+    gathered = scored.groupBy(*log_cols).agg(F.array_sort(F.collect_list(answer)).alias("_answers"))
     yhats = F.transform(F.col("_answers"), lambda a: a["yhat"])
     single_json = F.to_json(
         F.struct(F.col("store_id"), F.col("sku_id"), F.element_at(yhats, 1).alias("yhat"))
     )
     batch_json = F.to_json(F.struct(yhats.alias("yhat")))
-    return decoded.join(gathered, "_row", "left").select(
+    return gathered.select(
         "request_id",
         "received_at",
         "route",

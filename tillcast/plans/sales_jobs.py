@@ -25,7 +25,7 @@ from tillcast.operators.split import (
 )
 from tillcast.plans.features import build_feature_table, run_feature_sql
 from tillcast.plans.training import build_training_frame
-from tillcast.session import workspace
+from tillcast.session import cut_lineage, workspace
 from tillcast.sources.sinks import count_frame, write_parquet, write_table
 from tillcast.sources.tables import read_pos_daily, sales_lines
 
@@ -258,7 +258,7 @@ def validate_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows, distinct series, and train and holdout sizes, in one row."""
-    features = _features(spark, data_dir)
+    features = cut_lineage(_features(spark, data_dir))
     tf = build_training_frame(features)
     split_counts = tf.frame.agg(
         F.count_if(F.col("split") == "train").alias("train_rows"),

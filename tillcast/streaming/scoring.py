@@ -42,12 +42,8 @@ def start_scoring(stream: DataFrame, model: PipelineModel, sink_dir: str, checkp
         return G.score(model, items, list(items.columns))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_requests(batch).persist()
-        try:
-            answers = answer_requests(decoded, score_items)
-            answers.write.mode("overwrite").parquet(f"{sink_dir}/batch_id={batch_id}")
-        finally:
-            decoded.unpersist()
+        answers = answer_requests(decode_requests(batch), score_items)
+        answers.write.mode("overwrite").parquet(f"{sink_dir}/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     if available_now:
