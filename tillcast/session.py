@@ -1,8 +1,9 @@
 """Where jobs keep the tables, models and stream checkpoints they write.
 
-Everything the library writes lives under one shared folder, the cluster's
-``spark.checkpoint.dir``. When a session has no checkpoint folder, the
-library falls back to a ``_checkpoints`` folder inside the session's
+Everything the library writes lives under one shared folder: the session
+setting ``spark.tillcast.workspace`` when given, else ``tillcast/`` inside the
+cluster's ``spark.checkpoint.dir``. When a session has no checkpoint folder,
+the library falls back to a ``_checkpoints`` folder inside the session's
 warehouse directory, which on a cluster is shared storage as well, and
 registers it as the checkpoint folder so ``DataFrame.checkpoint`` works.
 """
@@ -37,9 +38,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
 
 
+WORKSPACE_CONF = "spark.tillcast.workspace"
+
+
 def workspace(spark: SparkSession, *parts: str) -> str:
-    """Path under the library's folder inside the shared checkpoint root."""
-    return "/".join([checkpoint_root(spark), _SUBDIR, *parts])
+    """Path under the library's folder (by default inside the shared checkpoint root)."""
+    root = spark.conf.get(WORKSPACE_CONF, None)
+    base = root.rstrip("/") if root else f"{checkpoint_root(spark)}/{_SUBDIR}"
+    return "/".join([base, *parts])
 
 
 def fresh_path(spark: SparkSession, *parts: str) -> str:
