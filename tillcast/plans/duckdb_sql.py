@@ -357,3 +357,38 @@ RUN_CONFIG_RESOLVE = (
     + ", ".join(_config_value(k, d, t) for k, d, t in _CONFIG_KEYS)
     + ", CASE WHEN ok THEN 'ok' ELSE 'invalid_params' END AS status FROM checked"
 )
+
+# ---------------------------------------------------------------- calendar
+
+# US federal holidays, first sale year to the year after the last, written
+# with weekday arithmetic (DuckDB: Sunday = 0, Monday = 1, Thursday = 4).
+HOLIDAY_FEATURES = """
+WITH years AS (
+  SELECT CAST(range AS INTEGER) AS y
+  FROM range((SELECT MIN(year(sale_date)) FROM pos_daily), (SELECT MAX(year(sale_date)) FROM pos_daily) + 2)
+),
+fixed AS (
+  SELECT make_date(y, m, d) AS ds, name
+  FROM years, (VALUES ('new_year', 1, 1), ('juneteenth', 6, 19), ('independence_day', 7, 4),
+                      ('veterans_day', 11, 11), ('christmas', 12, 25)) t(name, m, d)
+),
+nth AS (
+  SELECT CAST(make_date(y, m, 1) + CAST(((wd - dayofweek(make_date(y, m, 1)) + 7) % 7) + 7 * (n - 1) AS INTEGER) AS DATE)
+           AS ds, name
+  FROM years, (VALUES ('mlk_day', 1, 1, 3), ('presidents_day', 2, 1, 3), ('labor_day', 9, 1, 1),
+                      ('columbus_day', 10, 1, 2), ('thanksgiving', 11, 4, 4)) t(name, m, wd, n)
+),
+last_monday AS (
+  SELECT CAST(make_date(y, 5, 31) - CAST((dayofweek(make_date(y, 5, 31)) - 1 + 7) % 7 AS INTEGER) AS DATE) AS ds,
+         'memorial_day' AS name
+  FROM years
+),
+observed AS (
+  SELECT CAST(CASE WHEN dayofweek(ds) = 6 THEN ds - 1 ELSE ds + 1 END AS DATE) AS ds, name || '_observed' AS name
+  FROM fixed WHERE dayofweek(ds) IN (0, 6)
+)
+SELECT ds, name AS holiday FROM fixed
+UNION ALL SELECT ds, name FROM nth
+UNION ALL SELECT ds, name FROM last_monday
+UNION ALL SELECT ds, name FROM observed
+"""
