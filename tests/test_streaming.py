@@ -33,11 +33,11 @@ def test_rollup_stream_with_restart_equals_batch(spark, sf0001, scratch_dir):
     staged = f"{scratch_dir}/staged"
     _write_parts(pos, "ingested_at", staged, 3)
     inbox = f"{scratch_dir}/inbox"
-    changes, checkpoint = f"{scratch_dir}/changes", f"{scratch_dir}/checkpoint"
+    daily_dir, checkpoint = f"{scratch_dir}/daily", f"{scratch_dir}/checkpoint"
 
     def run_once():
         lines = SR.line_stream(spark, inbox, file_glob="*.parquet", max_files_per_trigger=1)
-        SR.start_rollup(lines, changes, checkpoint).awaitTermination()
+        SR.start_rollup(lines, daily_dir, checkpoint).awaitTermination()
 
     for i in (1, 2):  # two parts arrive, then the job stops
         spark.read.parquet(f"{staged}/part-{i}").write.mode("append").parquet(inbox)
@@ -45,7 +45,7 @@ def test_rollup_stream_with_restart_equals_batch(spark, sf0001, scratch_dir):
     spark.read.parquet(f"{staged}/part-3").write.mode("append").parquet(inbox)
     run_once()  # restart from the checkpoint
     run_once()  # nothing new: nothing changes
-    streamed = SR.publish_daily(spark, changes, f"{scratch_dir}/daily")
+    streamed = SR.current_daily(spark, daily_dir)
     batch = daily_rollup(sales_lines(pos)).toPandas()
     assert compare(streamed.select(*batch.columns), batch) is None
 

@@ -39,8 +39,9 @@ def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_rollup(spark: SparkSession, data_dir: str, late_days: int = SR.LATE_DAYS) -> DataFrame:
     """Maintain the daily rollup from the line stream; return the published daily table."""
     check_schema(spark.read.parquet(table_path(data_dir, "pos_daily")), S.POS_DAILY)
-    root = workspace(spark, "streams", f"rollup-{_tag(data_dir)}")
+    # The key names the sink layout too, so a checkpoint of another layout is never resumed.
+    root = workspace(spark, "streams", f"rollup-{_tag(data_dir, 'daily-by-month')}")
     lines = SR.line_stream(spark, data_dir.rstrip("/"), file_glob="pos_daily.parquet")
-    query = SR.start_rollup(lines, f"{root}/changes", f"{root}/checkpoint", late_days)
+    query = SR.start_rollup(lines, f"{root}/daily", f"{root}/checkpoint", late_days)
     query.awaitTermination()
-    return SR.publish_daily(spark, f"{root}/changes", f"{root}/daily")
+    return SR.current_daily(spark, f"{root}/daily")

@@ -6,24 +6,31 @@ count) per store, SKU and day; the watermark on the sale day, delayed by
 ``late_days + 1`` days, lets Spark drop the state of days that can no
 longer change, so state stays bounded by (series x late window).
 
-Output mode is ``update``: each micro-batch emits the days it changed, and
-they are written to ``<changes>/batch_id=<n>`` in overwrite mode (a replayed
-batch replaces its own output). The published daily table takes, per day,
-the row of the latest batch.
+Output mode is ``update``: each micro-batch emits the complete current
+values of the days it changed. They are upserted into the published daily
+table, which is partitioned by sale month: only the months a batch touched
+are read, merged and rewritten (dynamic partition overwrite), so the cost
+of a batch is bounded by the late window, not by the length of the history.
+The rows carry full values, not deltas, so replaying a batch after a
+failure writes the same result again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from tillcast import schema as S
 from tillcast.operators.rollup import daily_rollup
-from tillcast.sources.sinks import write_parquet
+from tillcast.session import cut_lineage
 from tillcast.sources.tables import sales_lines
 
 LATE_DAYS = 50
+MONTH_COL = "sale_month"
+PUBLISHED = T.StructType(S.DAILY.fields + [T.StructField(MONTH_COL, T.StringType())])
 
 
 def line_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
@@ -44,12 +51,43 @@ def streaming_daily_rollup(lines: DataFrame, late_days: int = LATE_DAYS) -> Data
     return daily_rollup(watermarked, keys=(*S.KEYS, "_day_ts")).drop("_day_ts")
 
 
-def start_rollup(lines: DataFrame, changes_dir: str, checkpoint_dir: str, late_days: int = LATE_DAYS,
+def read_published(spark: SparkSession, daily_dir: str) -> DataFrame:
+    """The published daily table (with its ``sale_month`` partition column)."""
+    return spark.read.schema(PUBLISHED).parquet(daily_dir)
+
+
+def upsert_days(spark: SparkSession, changed: DataFrame, daily_dir: str) -> None:
+    """Replace the rows of ``changed`` days in the published table, month by month."""
+    changed = changed.withColumn(MONTH_COL, F.date_format("ds", "yyyy-MM")).persist()
+    try:
+        # At most a few months per batch (the late window), more only on a backfill.
+        months = [r[0] for r in changed.select(MONTH_COL).distinct().collect()]
+        if not months:
+            return
+        try:
+            existing = read_published(spark, daily_dir).where(F.col(MONTH_COL).isin(months))
+            kept = existing.join(changed.select(*S.KEYS, "ds"), [*S.KEYS, "ds"], "left_anti")
+            merged = kept.unionByName(changed)
+        except AnalysisException:  # nothing published yet
+            merged = changed
+        # Materialise first: the write below replaces partitions the merge reads.
+        merged = cut_lineage(merged.select(*PUBLISHED.names))
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(MONTH_COL)
+            .parquet(daily_dir)
+        )
+    finally:
+        changed.unpersist()
+
+
+def start_rollup(lines: DataFrame, daily_dir: str, checkpoint_dir: str, late_days: int = LATE_DAYS,
                  available_now: bool = True) -> StreamingQuery:
-    """Start the incremental rollup; changed days go to ``changes_dir``."""
+    """Start the incremental rollup; every micro-batch updates ``daily_dir``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changes_dir}/batch_id={batch_id}")
+        upsert_days(batch.sparkSession, batch, daily_dir)
 
     writer = (
         streaming_daily_rollup(lines, late_days)
@@ -62,16 +100,6 @@ def start_rollup(lines: DataFrame, changes_dir: str, checkpoint_dir: str, late_d
     return writer.start()
 
 
-def current_daily(spark: SparkSession, changes_dir: str) -> DataFrame:
-    """Latest value of every (store, SKU, day) over all emitted changes."""
-    changes = spark.read.parquet(changes_dir)
-    latest = changes.groupBy(*S.KEYS, "ds").agg(
-        F.max_by(F.struct("units", "avg_price", "promo_touches"), "batch_id").alias("v")
-    )
-    return latest.select(*S.KEYS, "ds", "v.units", "v.avg_price", "v.promo_touches")
-
-
-def publish_daily(spark: SparkSession, changes_dir: str, dest: str) -> DataFrame:
-    """Replace the published daily table with the current state of every day."""
-    write_parquet(current_daily(spark, changes_dir), dest, label="streamed_daily")
-    return spark.read.parquet(dest)
+def current_daily(spark: SparkSession, daily_dir: str) -> DataFrame:
+    """The published daily table without its partition column."""
+    return read_published(spark, daily_dir).drop(MONTH_COL)
