@@ -35,8 +35,8 @@ def _numeric_map(v: Column) -> Column:
 
 
 def _double_map(v: Column) -> Column:
-    members = F.try_variant_get(v, "$", "map<string,variant>")
-    return F.transform_values(members, lambda k, x: F.try_variant_get(x, "$", "double"))
+    """The object ``v`` as a map of doubles (used once its values are known to be numbers)."""
+    return F.try_variant_get(v, "$", "map<string,double>")
 
 
 def decode_requests(log: DataFrame) -> DataFrame:
@@ -44,9 +44,17 @@ def decode_requests(log: DataFrame) -> DataFrame:
 
     ``items`` is an array of feature maps (one for a single request, one per
     element for a batch) and is NULL unless the request is 'ok'. A ``_row``
-    id tells apart log rows that are exact copies of each other.
+    id tells apart log rows that are exact copies of each other. Each body
+    is parsed once, in its own projection, and every check reads the VARIANT.
     """
-    doc = F.try_parse_json(F.col("body"))
+    parsed = log.select(
+        F.monotonically_increasing_id().alias("_row"),
+        "request_id",
+        "received_at",
+        "route",
+        F.try_parse_json(F.col("body")).alias("_doc"),
+    )
+    doc = F.col("_doc")
     is_object = _schema_starts(doc, "OBJECT<")
     store = F.try_variant_get(doc, "$.store_id", "variant")
     sku = F.try_variant_get(doc, "$.sku_id", "variant")
@@ -74,12 +82,11 @@ def decode_requests(log: DataFrame) -> DataFrame:
         F.when(route == SINGLE_ROUTE, F.array(_double_map(features)))
         .otherwise(F.transform(rows, lambda r: _double_map(F.try_variant_get(r, "$.features", "variant"))))
     )
-    decoded = log.select(
-        F.monotonically_increasing_id().alias("_row"),
+    decoded = parsed.select(
+        "_row",
         "request_id",
         "received_at",
         "route",
-        doc.alias("_doc"),
         status.alias("status"),
         items.alias("_items_all"),
         F.try_variant_get(doc, "$.store_id", "string").alias("_store"),
