@@ -102,9 +102,9 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every feature-table row with the trained model."""
-    tf = _training(spark, data_dir)
-    model, _, _ = train_and_predict(spark, tf, G.TreeParams())
-    return G.score(model, _features(spark, data_dir), KEY_COLS)
+    features = cut_lineage(_features(spark, data_dir))
+    model, _, _ = train_and_predict(spark, build_training_frame(features), G.TreeParams())
+    return G.score(model, features, KEY_COLS)
 
 
 def _fit_baseline_through(features: DataFrame, cutoff: dt.date, last: dt.date,
