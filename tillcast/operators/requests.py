@@ -12,6 +12,8 @@ Routes:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -135,7 +137,7 @@ def request_items(decoded: DataFrame, keep_row: bool = False) -> DataFrame:
     )
 
 
-def answer_requests(decoded: DataFrame, score: "callable") -> DataFrame:
+def answer_requests(decoded: DataFrame, score: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """One response per log row: JSON for 'ok' requests, NULL otherwise.
 
     ``score`` maps a frame with the 12 input columns to the same frame plus

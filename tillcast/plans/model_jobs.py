@@ -107,7 +107,7 @@ def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.score(model, features, KEY_COLS)
 
 
-def _fit_baseline_through(features: DataFrame, cutoff: dt.date, last: dt.date,
+def fit_baseline_through(features: DataFrame, cutoff: dt.date, last: dt.date,
                           min_history: int = S.MIN_HISTORY) -> DataFrame:
     """Baseline fitted on rows up to ``cutoff``, forecasting every day to ``last``."""
     return B.fit_baseline(
@@ -148,7 +148,7 @@ def evaluate_gate(spark: SparkSession, data_dir: str, threshold: float = S.WMAPE
     tf = build_training_frame(features)
     _, _, predictions = train_and_predict(spark, tf, G.TreeParams().override(params))
     last = features.agg(F.max("ds")).first()[0]
-    fc = B.forecasts_of(cut_lineage(_fit_baseline_through(features, tf.cutoff, last)))
+    fc = B.forecasts_of(cut_lineage(fit_baseline_through(features, tf.cutoff, last)))
     result = gate_metrics(tf, predictions, fc, features, threshold)
     row = spark.createDataFrame([tuple(result[k] for k in result)], GATE_ROW)
     write_parquet(row, workspace(spark, "tables", "evaluate_gate"), label="gate")

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from tillcast import schema as S
 from tillcast.operators import baseline as B
 from tillcast.operators import gbt as G
-from tillcast.operators.registry import VERSION_ROW, publish_if_passed
-from tillcast.plans.model_jobs import _fit_baseline_through, gate_metrics, train_and_predict
-from tillcast.plans.sales_jobs import AS_OF
+from tillcast.operators.registry import publish_if_passed
 from tillcast.operators.metrics import error_metrics
 from tillcast.plans.features import build_feature_table, features_from_daily
+from tillcast.plans.model_jobs import fit_baseline_through, gate_metrics, train_and_predict
+from tillcast.plans.sales_jobs import AS_OF
 from tillcast.plans.serving_jobs import registry_versions
 from tillcast.plans.training import build_training_frame
 from tillcast.session import fresh_path, workspace
@@ -49,7 +49,7 @@ def run_training(spark: SparkSession, pos: DataFrame, versions: DataFrame, run_d
     holdout_rows = write_parquet(tf.holdout, f"{run_dir}/holdout", label="holdout")
     model, model_path, predictions = train_and_predict(spark, tf, params)
     last = features.agg(F.max("ds")).first()[0]
-    write_parquet(_fit_baseline_through(features, tf.cutoff, last, min_history), f"{run_dir}/baseline_fit",
+    write_parquet(fit_baseline_through(features, tf.cutoff, last, min_history), f"{run_dir}/baseline_fit",
                   label="baseline_fit")
     forecast = B.forecasts_of(spark.read.parquet(f"{run_dir}/baseline_fit"))
     gate = gate_metrics(tf, predictions, forecast, features, threshold)
@@ -124,5 +124,4 @@ def panel_forecast_run(spark: SparkSession, daily: DataFrame, run_dir: str, para
     return result
 
 
-__all__ = ["forecast_training_run", "run_training", "panel_forecast_run", "PIPELINE_TREES", "SMOKE_TREES",
-           "VERSION_ROW"]
+__all__ = ["forecast_training_run", "run_training", "panel_forecast_run", "PIPELINE_TREES", "SMOKE_TREES"]
