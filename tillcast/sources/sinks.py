@@ -23,7 +23,7 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", label: str
     return rows
 
 
-def write_table(df: DataFrame, name: str, path: str, label: str | None = None) -> int:
+def write_table(df: DataFrame, name: str, path: str) -> int:
     """Replace catalog table ``name`` stored at ``path`` with ``df``; return the row count."""
     obs = Observation(f"table:{name}")
     (
