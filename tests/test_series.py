@@ -228,3 +228,34 @@ def test_validation_cases(spark):
 
 def test_add_features_column_order(spark):
     assert tuple(add_features(forty_days(spark)).columns) == S.FEATURE_COLUMNS
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_counts_within_five_percent(spark, folder):
+    import os
+
+    import duckdb
+
+    from tests.conftest import data_root
+    from tillcast.plans.sales_jobs import panel_counts_approx
+
+    data_dir = os.path.join(data_root(), folder)
+    row = panel_counts_approx(spark, data_dir).first()
+    exact = duckdb.sql(
+        f"SELECT COUNT(*), COUNT(DISTINCT (store_id, sku_id)), "
+        f"COUNT(DISTINCT (store_id, sku_id, CAST(sale_date AS DATE))) "
+        f"FROM read_parquet('{data_dir}/pos_daily.parquet')"
+    ).fetchall()[0]
+    assert row.rows == exact[0]
+    assert abs(row.series_approx - exact[1]) <= 0.05 * exact[1]
+    assert abs(row.series_days_approx - exact[2]) <= 0.05 * exact[2]
+
+
+def test_approximate_counts_one_series(spark, scratch_dir):
+    from tillcast.plans.sales_jobs import panel_counts_approx
+
+    rows = [(i, "S1", "K1", dt.datetime(2024, 1, 1 + i % 5, 10), 1.0, 1.0, 0, dt.datetime(2024, 1, 6))
+            for i in range(20)]
+    spark.createDataFrame(rows, S.POS_DAILY).write.parquet(f"{scratch_dir}/pos_daily.parquet")
+    row = panel_counts_approx(spark, scratch_dir).first()
+    assert (row.rows, row.series_approx, row.series_days_approx) == (20, 1, 5)
