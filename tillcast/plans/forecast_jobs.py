@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillcast import schema as S
 from tillcast.operators import metrics as M
 from tillcast.operators.rollup import daily_rollup, sale_day_between
-from tillcast.session import workspace
+from tillcast.session import output_path
 from tillcast.sources.tables import forecast_rows, read_forecasts, read_pos_daily, sales_lines
 
 MODELS = ("gbt_global", "seasonal_baseline")
@@ -143,7 +143,7 @@ def eval_report(spark: SparkSession, data_dir: str, holdout_days: int = S.HOLDOU
                 dest: str | None = None) -> DataFrame:
     """Tree model versus baseline on the holdout window, written as one JSON file."""
     report = comparison_report(model_comparison(spark, data_dir, holdout_days), holdout_days)
-    dest = dest or workspace(spark, "reports", "eval_report")
+    dest = dest or output_path(spark, "reports", "eval_report", data_dir)
     report.coalesce(1).write.mode("overwrite").text(dest)
     return spark.read.text(dest).select(F.col("value").alias("report"))
 

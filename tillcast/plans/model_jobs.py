@@ -26,7 +26,7 @@ from tillcast.operators.split import assert_valid
 from tillcast.plans.features import build_feature_table
 from tillcast.plans.sales_jobs import AS_OF
 from tillcast.plans.training import TrainingFrame, build_training_frame
-from tillcast.session import cut_lineage, fresh_path, workspace
+from tillcast.session import cut_lineage, fresh_path, output_path
 from tillcast.sources.sinks import write_parquet
 from tillcast.sources.tables import read_pos_daily
 
@@ -72,7 +72,7 @@ def gbt_train(spark: SparkSession, data_dir: str, params: dict | str | None = No
     tf = _training(spark, data_dir)
     tree_params = G.TreeParams().override(params)
     _, _, predictions = train_and_predict(
-        spark, tf, tree_params, record_curve=workspace(spark, "tables", "gbt_eval_curve")
+        spark, tf, tree_params, record_curve=output_path(spark, "tables", "gbt_eval_curve", data_dir)
     )
     return predictions
 
@@ -151,7 +151,7 @@ def evaluate_gate(spark: SparkSession, data_dir: str, threshold: float = S.WMAPE
     fc = B.forecasts_of(cut_lineage(fit_baseline_through(features, tf.cutoff, last)))
     result = gate_metrics(tf, predictions, fc, features, threshold)
     row = spark.createDataFrame([tuple(result[k] for k in result)], GATE_ROW)
-    write_parquet(row, workspace(spark, "tables", "evaluate_gate"), label="gate")
+    write_parquet(row, output_path(spark, "tables", "evaluate_gate", data_dir), label="gate")
     return row
 
 
@@ -162,7 +162,7 @@ def seasonal_baseline(spark: SparkSession, data_dir: str, horizon: int = S.HORIZ
     Writes the forecast table and the per-series status table.
     """
     fit = B.fit_baseline(_features(spark, data_dir), horizon, min_history)
-    dest = workspace(spark, "tables", "seasonal_baseline")
+    dest = output_path(spark, "tables", "seasonal_baseline", data_dir)
     write_parquet(fit, f"{dest}/fit", label="baseline_fit")
     fit = spark.read.parquet(f"{dest}/fit")
     write_parquet(B.series_status(fit), f"{dest}/status", label="baseline_status")

@@ -25,7 +25,7 @@ from tillcast.operators.split import (
 )
 from tillcast.plans.features import build_feature_table, run_feature_sql
 from tillcast.plans.training import build_training_frame
-from tillcast.session import cut_lineage, workspace
+from tillcast.session import cut_lineage, output_path, workspace
 from tillcast.sources.sinks import count_frame, write_parquet, write_table
 from tillcast.sources.tables import read_pos_daily, sales_lines
 
@@ -155,10 +155,10 @@ def feature_table(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
                   lookback_days: int = S.LOOKBACK_DAYS, dest: str | None = None) -> DataFrame:
     """Flagship: till lines -> daily feature table, written as Parquet and read back.
 
-    Replaces ``dest`` (default: the workspace's ``tables/feature_table``) and
+    Replaces ``dest`` (default: ``tables/feature_table-<input tag>`` in the workspace) and
     logs the written row count.
     """
-    dest = dest or workspace(spark, "tables", "feature_table")
+    dest = dest or output_path(spark, "tables", "feature_table", data_dir)
     write_parquet(_features(spark, data_dir, as_of, lookback_days), dest, label="feature_table")
     return spark.read.parquet(dest)
 
@@ -189,7 +189,7 @@ def sql_materialize(spark: SparkSession, data_dir: str, dest_table: str = "featu
 def parquet_export(spark: SparkSession, data_dir: str, dest: str | None = None,
                    as_of: str = AS_OF, lookback_days: int = S.LOOKBACK_DAYS) -> DataFrame:
     """Export the feature table to a Parquet folder (overwrite) and report rows written."""
-    dest = dest or workspace(spark, "exports", "feature_table")
+    dest = dest or output_path(spark, "exports", "feature_table", data_dir)
     rows = write_parquet(_features(spark, data_dir, as_of, lookback_days), dest, label="feature_export")
     return count_frame(spark, rows_written=rows)
 
@@ -206,7 +206,7 @@ def label_table(spark: SparkSession, data_dir: str, horizon: int = S.HORIZON_DAY
                 dest: str | None = None) -> DataFrame:
     """Forward label of every feature row (partial at the end), written as a table."""
     labels = series.forward_label(_features(spark, data_dir), horizon, complete_col=None)
-    dest = dest or workspace(spark, "tables", "label_table")
+    dest = dest or output_path(spark, "tables", "label_table", data_dir)
     write_parquet(labels.select(*S.KEYS, "ds", S.LABEL_COL), dest, label="label_table")
     return spark.read.parquet(dest)
 
@@ -236,7 +236,7 @@ def training_frame(spark: SparkSession, data_dir: str, horizon: int = S.HORIZON_
                    dest: str | None = None) -> DataFrame:
     """Feature rows with complete forward labels, split into train and holdout tables."""
     tf = build_training_frame(_features(spark, data_dir), horizon, holdout_days, gap_days)
-    dest = dest or workspace(spark, "tables", "training_frame")
+    dest = dest or output_path(spark, "tables", "training_frame", data_dir)
     n_train = write_parquet(tf.train, f"{dest}/train", label="train")
     n_holdout = write_parquet(tf.holdout, f"{dest}/holdout", label="holdout")
     log.info("training frame: %d train rows, %d holdout rows, cutoff %s", n_train, n_holdout, tf.cutoff)

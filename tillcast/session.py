@@ -10,6 +10,7 @@ registers it as the checkpoint folder so ``DataFrame.checkpoint`` works.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,6 +49,16 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     return "/".join([base, *parts])
 
 
+def output_path(spark: SparkSession, kind: str, name: str, data_dir: str) -> str:
+    """Default destination of a job's output: one folder per job and input folder.
+
+    Runs over different inputs never replace each other's results; a rerun
+    over the same input replaces its own.
+    """
+    tag = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return workspace(spark, kind, f"{name}-{tag}")
+
+
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, never used path under the workspace (for immutable outputs)."""
     return workspace(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")
