@@ -19,6 +19,7 @@ def registry(spark, rows):
     )
 
 
+# Made-up registry rows for the test: repeats, ties, defaults and look-alike names.
 ROWS = [
     (1, "demand", 1, 0, 0.3, False),
     (2, "demand", 3, 5, 0.2, True),
@@ -75,6 +76,7 @@ def configs(spark, params):
 
 
 def test_run_config_resolution(spark):
+    # Made-up parameter texts for the test, including invalid ones.
     params = [
         None,
         '{"n_estimators": 300, "nthread": 8}',
