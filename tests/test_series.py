@@ -147,7 +147,9 @@ def test_lookback_both_ends_and_time_of_day(spark):
 def test_lookback_reaches_parquet_scan(spark, sf0001):
     from tillcast.sources.tables import read_pos_daily
 
-    plan = lookback_filter(read_pos_daily(spark, sf0001), "2025-12-31", 730)._jdf.queryExecution().executedPlan().toString()
+    from tests.test_plans import plan_of
+
+    plan = plan_of(lookback_filter(read_pos_daily(spark, sf0001), "2025-12-31", 730))
     assert "PushedFilters: [IsNotNull(sale_date), GreaterThanOrEqual(sale_date" in plan
 
 
