@@ -37,3 +37,18 @@ def _starts(table: pa.Table, keys: list[str]) -> np.ndarray:
         column = table[k].to_numpy()
         new[1:] |= column[1:] != column[:-1]
     return np.flatnonzero(new)
+
+
+def share_smaller_key(keys: np.ndarray, key: int) -> np.ndarray:
+    """Which pairs of rows of `keys` have a key below `key` in common, as a square matrix.
+
+    Rows that meet in several buckets can so be left to the bucket with the smallest key.
+    """
+    shared = np.zeros((len(keys), len(keys)), bool)
+    row, column = np.nonzero(keys < key)
+    smaller = keys[row, column]
+    order = np.argsort(smaller, kind="stable")
+    for same in np.split(row[order], np.flatnonzero(np.diff(smaller[order])) + 1):
+        if len(same) > 1:
+            shared[np.ix_(same, same)] = True
+    return shared

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tillcast.session import cut_lineage
 
 _BLOCK = 1_000_000
+#: Edges of a written partition, so that a small graph doesn't take hundreds of files a round.
+_EDGES = 200_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,14 +26,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = cut_lineage(edges.where("a <> b").select("a", "b").mapInArrow(_local_stars, "u long, v long").distinct())
     state = _state(edges)
+
+    def written(rows: DataFrame) -> DataFrame:
+        return cut_lineage(rows.coalesce(1 + state[0] // _EDGES))
+
+    edges = edges.coalesce(1 + state[0] // _EDGES)
     while state[0]:
         both = edges.union(edges.select("v", "u"))
-        low = cut_lineage(both.groupBy("u").agg(F.least("u", F.min("v")).alias("low")))
+        low = written(both.groupBy("u").agg(F.least("u", F.min("v")).alias("low")))
         large = both.join(low, "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
-        large = cut_lineage(large)
-        low = cut_lineage(large.groupBy("u").agg(F.min("v").alias("low")))
+        large = written(large)
+        low = written(large.groupBy("u").agg(F.min("v").alias("low")))
         moved = large.join(low, "u").where("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
-        edges = cut_lineage(moved.union(low).distinct())
+        edges = written(moved.union(low).distinct())
         before, state = state, _state(edges)
         if before == state:
             break

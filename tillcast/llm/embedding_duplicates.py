@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.batches import whole_groups
+from tillcast.llm.batches import share_smaller_key, whole_groups
 from tillcast.llm.components import connected_components
 from tillcast.llm.shingles import mix
 from tillcast.session import cut_lineage
@@ -160,14 +160,7 @@ def _links(batches, keys, cosine) -> Iterator[pa.RecordBatch]:
                 near &= chunks[i:j, None] != chunks[None, i:j]
             if not near.any():
                 continue
-            row, column = np.nonzero(cells[i:j] < key[i])
-            earlier = cells[i:j][row, column]
-            order = np.argsort(earlier, kind="stable")
-            runs = np.flatnonzero(np.diff(earlier[order])) + 1
-            counted = near.copy()
-            for same in np.split(row[order], runs):
-                if len(same) > 1:
-                    counted[np.ix_(same, same)] = False
+            counted = near & ~share_smaller_key(cells[i:j], key[i])
             links = counted @ copies[i:j]
             label = np.arange(j - i)
             while True:

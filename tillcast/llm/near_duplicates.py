@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.batches import whole_groups
+from tillcast.llm.batches import share_smaller_key, whole_groups
 from tillcast.llm.components import connected_components
 from tillcast.llm.shingles import mix, shingle_set
 from tillcast.session import cut_lineage
@@ -53,7 +53,7 @@ def near_duplicates(
     shared = cut_lineage(buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
     members = cut_lineage(buckets.join(shared, "key"))
     ids = cut_lineage(members.select("id").distinct())
-    sketches = cut_lineage(unique.join(ids, "id", "left_semi").select("id", "n_shingles", "sketch"))
+    sketches = cut_lineage(unique.join(ids, "id", "left_semi").select("id", "n_shingles", "sketch", "keys"))
     sets = cut_lineage(docs.join(ids, "id", "left_semi").mapInArrow(lambda b: _sets(b, shingle_words), "id long, shingles binary"))
 
     # One likely link for each text first: it joins nearly everything that belongs together.
@@ -132,7 +132,7 @@ def estimates(sketches: np.ndarray, sizes: np.ndarray, similarity: float) -> tup
     sampled = n * -np.expm1(-union / n)
     away = 2 * (1 - similarity) * sampled
     noise = np.maximum(n * np.expm1(4 * away / n) / 4 - away, 0) / (4 * sampled**2)
-    return guess, np.sqrt(similarity * (1 - similarity) * np.maximum(1 / sampled - 1 / union, 0) + noise) + 1 / union
+    return guess, np.sqrt(similarity * (1 - similarity) * np.maximum(1 / sampled - 1 / union, 0) + noise)
 
 
 def _compare(members: DataFrame, sketches: DataFrame, percent: int, every_pair: bool) -> DataFrame:
@@ -141,35 +141,41 @@ def _compare(members: DataFrame, sketches: DataFrame, percent: int, every_pair:
     Large buckets are dealt out in chunks, every chunk meeting every other in a task of its own.
     """
     chunks = F.ceil(F.col("n") / CHUNK)
+    columns = ["chunk", "id", "n", "component_id", "n_shingles", "sketch", *(["keys"] if every_pair else [])]
     dealt = (
         members.join(sketches, "id")
         .withColumn("chunk", F.pmod(F.xxhash64("id"), chunks))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)))
-        .select("key", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"),
-                "id", "n", "component_id", "n_shingles", "sketch")
+        .select("key", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"), *columns)
     )
     keys = ["key", "low", "high"]
-    pick = _pairs_apart if every_pair else _best_links
     return dealt.repartition(*keys).sortWithinPartitions(*keys, "id").mapInArrow(
-        lambda b: _candidates(b, keys, percent / 100, pick), "a long, b long, n long, estimate double"
+        lambda b: _candidates(b, keys, percent / 100, every_pair), "a long, b long, n long, estimate double"
     )
 
 
-def _candidates(batches, keys, similarity, pick) -> Iterator[pa.RecordBatch]:
+def _candidates(batches, keys, similarity, every_pair) -> Iterator[pa.RecordBatch]:
     for table, starts in whole_groups(batches, keys):
-        ids, sizes, n, parts = (table[c].to_numpy() for c in ("id", "n_shingles", "n", "component_id"))
+        names = ("id", "n_shingles", "n", "component_id", "chunk", *keys)
+        ids, sizes, n, parts, chunk, key, low, high = (table[c].to_numpy() for c in names)
         words = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
+        met = table["keys"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1) if every_pair else None
         out = []
         for i, j in zip(starts[:-1], starts[1:], strict=True):
             if j - i > 1:
                 guess, error = estimates(words[i:j], sizes[i:j].astype(float), similarity)
-                a, b = pick(guess, similarity, MARGIN * error, parts[i:j])
+                if low[i] != high[i]:  # pairs within a chunk are compared in its own group
+                    guess[chunk[i:j, None] == chunk[None, i:j]] = 0
+                if every_pair:
+                    a, b = _pairs_apart(guess, similarity, MARGIN * error, parts[i:j], share_smaller_key(met[i:j], key[i]))
+                else:
+                    a, b = _best_links(guess, similarity, MARGIN * error)
                 out.append((ids[i:j][a], ids[i:j][b], n[i:j][a], guess[a, b].astype(float)))
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out, strict=True)], ["a", "b", "n", "estimate"])
 
 
-def _best_links(guess, similarity, margin, _parts):
+def _best_links(guess, similarity, margin):
     """A maximum spanning forest of the pairs that may be similar: every row but the first of a tree, and its parent."""
     guess = np.where(guess >= similarity - margin, guess, -1)
     best, parent, left = guess[0].copy(), np.zeros(len(guess), int), np.ones(len(guess), bool)
@@ -184,10 +190,11 @@ def _best_links(guess, similarity, margin, _parts):
     return tuple(np.array(links, int).reshape(-1, 2).T)
 
 
-def _pairs_apart(guess, similarity, margin, parts):
+def _pairs_apart(guess, similarity, margin, parts, elsewhere):
     """All pairs that may be similar and lie in different components.
 
-    Where two components surely have a link, that link stands for all pairs between them.
+    Where two components surely have a link, that link stands for all pairs between them. Pairs that are compared
+    `elsewhere` are left out.
     """
     apart = np.triu(parts[:, None] != parts[None, :], 1)
     a, b = np.nonzero(apart & (guess >= similarity + margin))
@@ -205,7 +212,7 @@ def _pairs_apart(guess, similarity, margin, parts):
             root[max(x, y)] = min(x, y)
             sure.append((i, j))
     parts = np.array([find(p) for p in parts.tolist()])
-    open_ = np.argwhere(apart & (parts[:, None] != parts[None, :]) & (guess >= similarity - margin))
+    open_ = np.argwhere(apart & ~elsewhere & (parts[:, None] != parts[None, :]) & (guess >= similarity - margin))
     return tuple(np.concatenate((np.array(sure, int).reshape(-1, 2), open_)).T)
 
 
