@@ -35,20 +35,20 @@ log = logging.getLogger("tillcast")
 KEY_COLS = [*S.KEYS, "ds"]
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_feature_table(read_pos_daily(spark, data_dir), AS_OF)
+def _features(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return build_feature_table(read_pos_daily(spark, data_dir), as_of)
 
 
 def _training(spark: SparkSession, data_dir: str, horizon: int = S.HORIZON_DAYS,
-              holdout_days: int = S.HOLDOUT_DAYS) -> TrainingFrame:
-    return build_training_frame(_features(spark, data_dir), horizon, holdout_days)
+              holdout_days: int = S.HOLDOUT_DAYS, as_of: str = AS_OF) -> TrainingFrame:
+    return build_training_frame(_features(spark, data_dir, as_of), horizon, holdout_days)
 
 
 def train_and_predict(spark: SparkSession, tf: TrainingFrame, params: G.TreeParams,
-                      record_curve: str | None = None) -> tuple[PipelineModel, str, DataFrame]:
-    """Validate, fit (or load) the model, and predict the holdout rows."""
+                      record_curve: str | None = None, refit: bool = False) -> tuple[PipelineModel, str, DataFrame]:
+    """Validate, fit the model (or load it, unless `refit`), and predict the holdout rows."""
     assert_valid(tf.frame)
-    model, path = G.trained_model(spark, tf.train, params)
+    model, path = G.trained_model(spark, tf.train, params, refit=refit)
     if record_curve:
         curve = eval_curve_frame(spark, model, tf.holdout)
         write_parquet(curve, record_curve, label="gbt_eval_curve")
@@ -63,30 +63,33 @@ def eval_curve_frame(spark: SparkSession, model: PipelineModel, holdout: DataFra
     )
 
 
-def gbt_train(spark: SparkSession, data_dir: str, params: dict | str | None = None) -> DataFrame:
+def gbt_train(spark: SparkSession, data_dir: str, params: dict | str | None = None, as_of: str = AS_OF, horizon: int = S.HORIZON_DAYS,
+              holdout_days: int = S.HOLDOUT_DAYS) -> DataFrame:
     """Fit the global tree model on the train rows; return holdout predictions.
 
     Also stores the model with its parameters and records the holdout loss
     per boosting round.
     """
-    tf = _training(spark, data_dir)
+    tf = _training(spark, data_dir, horizon, holdout_days, as_of)
     tree_params = G.TreeParams().override(params)
     _, _, predictions = train_and_predict(
-        spark, tf, tree_params, record_curve=output_path(spark, "tables", "gbt_eval_curve", data_dir)
+        spark, tf, tree_params, refit=True, record_curve=output_path(spark, "tables", "gbt_eval_curve", data_dir)
     )
     return predictions
 
 
-def gbt_eval_curve(spark: SparkSession, data_dir: str, params: dict | str | None = None) -> DataFrame:
+def gbt_eval_curve(spark: SparkSession, data_dir: str, params: dict | str | None = None, as_of: str = AS_OF, horizon: int = S.HORIZON_DAYS,
+                   holdout_days: int = S.HOLDOUT_DAYS) -> DataFrame:
     """Holdout RMSE after each boosting round of the trained model."""
-    tf = _training(spark, data_dir)
+    tf = _training(spark, data_dir, horizon, holdout_days, as_of)
     model, _, _ = train_and_predict(spark, tf, G.TreeParams().override(params))
     return eval_curve_frame(spark, model, tf.holdout)
 
 
-def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_roundtrip(spark: SparkSession, data_dir: str, as_of: str = AS_OF, horizon: int = S.HORIZON_DAYS,
+                    holdout_days: int = S.HOLDOUT_DAYS) -> DataFrame:
     """Save the trained model to a new path, load it, and predict the holdout with both."""
-    tf = _training(spark, data_dir)
+    tf = _training(spark, data_dir, horizon, holdout_days, as_of)
     params = G.TreeParams()
     model, _, _ = train_and_predict(spark, tf, params)
     path = fresh_path(spark, "models", "roundtrip")
@@ -100,10 +103,11 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return both
 
 
-def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_score(spark: SparkSession, data_dir: str, as_of: str = AS_OF, horizon: int = S.HORIZON_DAYS,
+                holdout_days: int = S.HOLDOUT_DAYS) -> DataFrame:
     """Predict every feature-table row with the trained model."""
-    features = cut_lineage(_features(spark, data_dir))
-    model, _, _ = train_and_predict(spark, build_training_frame(features), G.TreeParams())
+    features = cut_lineage(_features(spark, data_dir, as_of))
+    model, _, _ = train_and_predict(spark, build_training_frame(features, horizon, holdout_days), G.TreeParams())
     return G.score(model, features, KEY_COLS)
 
 
@@ -142,10 +146,11 @@ GATE_ROW = "wmape_gbt double, wmape_baseline double, holdout_rows bigint, baseli
 
 
 def evaluate_gate(spark: SparkSession, data_dir: str, threshold: float = S.WMAPE_THRESHOLD,
-                  params: dict | str | None = None) -> DataFrame:
+                  params: dict | str | None = None, as_of: str = AS_OF, horizon: int = S.HORIZON_DAYS,
+                  holdout_days: int = S.HOLDOUT_DAYS) -> DataFrame:
     """Score the holdout with both models, report both WMAPEs, gate on the tree model."""
-    features = cut_lineage(_features(spark, data_dir))
-    tf = build_training_frame(features)
+    features = cut_lineage(_features(spark, data_dir, as_of))
+    tf = build_training_frame(features, horizon, holdout_days)
     _, _, predictions = train_and_predict(spark, tf, G.TreeParams().override(params))
     last = features.agg(F.max("ds")).first()[0]
     fc = B.forecasts_of(cut_lineage(fit_baseline_through(features, tf.cutoff, last)))
@@ -156,12 +161,12 @@ def evaluate_gate(spark: SparkSession, data_dir: str, threshold: float = S.WMAPE
 
 
 def seasonal_baseline(spark: SparkSession, data_dir: str, horizon: int = S.HORIZON_DAYS,
-                      min_history: int = S.MIN_HISTORY) -> DataFrame:
+                      min_history: int = S.MIN_HISTORY, as_of: str = AS_OF) -> DataFrame:
     """Per eligible series, the next ``horizon`` days forecast by the seasonal baseline.
 
     Writes the forecast table and the per-series status table.
     """
-    fit = B.fit_baseline(_features(spark, data_dir), horizon, min_history)
+    fit = B.fit_baseline(_features(spark, data_dir, as_of), horizon, min_history)
     dest = output_path(spark, "tables", "seasonal_baseline", data_dir)
     write_parquet(fit, f"{dest}/fit", label="baseline_fit")
     fit = spark.read.parquet(f"{dest}/fit")
@@ -170,17 +175,17 @@ def seasonal_baseline(spark: SparkSession, data_dir: str, horizon: int = S.HORIZ
     return spark.read.parquet(f"{dest}/forecast")
 
 
-def baseline_series_status(spark: SparkSession, data_dir: str, min_history: int = S.MIN_HISTORY) -> DataFrame:
+def baseline_series_status(spark: SparkSession, data_dir: str, min_history: int = S.MIN_HISTORY, as_of: str = AS_OF) -> DataFrame:
     """Per series: feature-row count and whether the baseline fitted, was skipped, or failed."""
-    return B.series_status(B.fit_baseline(_features(spark, data_dir), min_history=min_history))
+    return B.series_status(B.fit_baseline(_features(spark, data_dir, as_of), min_history=min_history))
 
 
 def baseline_intervals(spark: SparkSession, data_dir: str, horizon: int = S.HORIZON_DAYS,
-                       min_history: int = S.MIN_HISTORY) -> DataFrame:
+                       min_history: int = S.MIN_HISTORY, as_of: str = AS_OF) -> DataFrame:
     """Baseline with US holiday effects and 80 % forecast bounds."""
     pos = read_pos_daily(spark, data_dir)
     first, last = pos.agg(F.min(F.year("sale_date")), F.max(F.year("sale_date"))).first()
     calendar = holiday_calendar(spark, int(first or 1), int(last or 0) + 1)
-    fit = B.fit_baseline(build_feature_table(pos, AS_OF), horizon, min_history,
+    fit = B.fit_baseline(build_feature_table(pos, as_of), horizon, min_history,
                          holidays=calendar, intervals=True)
     return B.forecasts_of(fit, intervals=True)

@@ -20,9 +20,9 @@ from tillcast.operators.metrics import error_metrics
 from tillcast.plans.features import build_feature_table, features_from_daily
 from tillcast.plans.model_jobs import fit_baseline_through, gate_metrics, train_and_predict
 from tillcast.plans.sales_jobs import AS_OF
-from tillcast.plans.serving_jobs import registry_versions
+from tillcast.plans.serving_jobs import registry_versions, registry_path
 from tillcast.plans.training import build_training_frame
-from tillcast.session import fresh_path, workspace
+from tillcast.session import fresh_path
 from tillcast.sources.sinks import write_parquet
 from tillcast.sources.tables import read_pos_daily, table_path
 
@@ -47,7 +47,7 @@ def run_training(spark: SparkSession, pos: DataFrame, versions: DataFrame, run_d
     tf = build_training_frame(features, horizon, holdout_days)
     train_rows = write_parquet(tf.train, f"{run_dir}/train", label="train")
     holdout_rows = write_parquet(tf.holdout, f"{run_dir}/holdout", label="holdout")
-    model, model_path, predictions = train_and_predict(spark, tf, params)
+    model, model_path, predictions = train_and_predict(spark, tf, params, refit=True)
     last = features.agg(F.max("ds")).first()[0]
     write_parquet(fit_baseline_through(features, tf.cutoff, last, min_history), f"{run_dir}/baseline_fit",
                   label="baseline_fit")
@@ -80,10 +80,10 @@ def forecast_training_run(spark: SparkSession, data_dir: str, registry_dir: str
     """End-to-end training run over ``data_dir``; one summary row.
 
     The registry is the ``model_versions`` table of ``data_dir`` plus the
-    rows this library appended under ``registry_dir`` (default: the
-    workspace's ``registry/model_versions``).
+    rows this library appended under ``registry_dir`` (default: a folder of
+    the workspace that belongs to ``data_dir``).
     """
-    registry_dir = registry_dir or workspace(spark, "registry", "model_versions")
+    registry_dir = registry_dir or registry_path(spark, data_dir)
     versions = registry_versions(spark, table_path(data_dir, "model_versions"), registry_dir)
     run_dir = fresh_path(spark, "runs", "training")
     summary = run_training(spark, read_pos_daily(spark, data_dir), versions, run_dir, registry_dir, **options)

@@ -12,7 +12,7 @@ import datetime as dt
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast import schema as S
@@ -25,7 +25,7 @@ from tillcast.operators.split import (
 )
 from tillcast.plans.features import build_feature_table, run_feature_sql
 from tillcast.plans.training import build_training_frame
-from tillcast.session import cut_lineage, output_path, workspace
+from tillcast.session import output_path, workspace
 from tillcast.sources.sinks import count_frame, write_parquet, write_table
 from tillcast.sources.tables import read_pos_daily, sales_lines
 
@@ -171,13 +171,15 @@ def feature_table_sql(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
     return run_feature_sql(spark, view, as_of, lookback_days)
 
 
-def sql_materialize(spark: SparkSession, data_dir: str, dest_table: str = "feature_table_sql",
+def sql_materialize(spark: SparkSession, data_dir: str, dest_table: str | None = None,
                     as_of: str = AS_OF, lookback_days: int = S.LOOKBACK_DAYS, runs: int = 2) -> DataFrame:
     """Run the feature SQL and replace ``dest_table`` with the result, ``runs`` times.
 
     Returns the destination as read back: one copy of the result however
-    often the job ran, since every run replaces the whole table.
+    often the job ran, since every run replaces the whole table. Without a
+    name, the table gets one of its own.
     """
+    dest_table = dest_table or f"feature_table_{uuid.uuid4().hex[:12]}"
     location = workspace(spark, "catalog", dest_table)
     for _ in range(runs):
         result = feature_table_sql(spark, data_dir, as_of, lookback_days)
@@ -194,26 +196,26 @@ def parquet_export(spark: SparkSession, data_dir: str, dest: str | None = None,
     return count_frame(spark, rows_written=rows)
 
 
-def feature_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_projection(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Keys plus the 12 model inputs in model order."""
-    return _features(spark, data_dir).select(*S.KEYS, "ds", *S.MODEL_INPUTS)
+    return _features(spark, data_dir, as_of).select(*S.KEYS, "ds", *S.MODEL_INPUTS)
 
 
 # ---------------------------------------------------------------- labels and splits
 
 
 def label_table(spark: SparkSession, data_dir: str, horizon: int = S.HORIZON_DAYS,
-                dest: str | None = None) -> DataFrame:
+                dest: str | None = None, as_of: str = AS_OF) -> DataFrame:
     """Forward label of every feature row (partial at the end), written as a table."""
-    labels = series.forward_label(_features(spark, data_dir), horizon, complete_col=None)
+    labels = series.forward_label(_features(spark, data_dir, as_of), horizon, complete_col=None)
     dest = dest or output_path(spark, "tables", "label_table", data_dir)
     write_parquet(labels.select(*S.KEYS, "ds", S.LABEL_COL), dest, label="label_table")
     return spark.read.parquet(dest)
 
 
-def drop_unlabelled(spark: SparkSession, data_dir: str, horizon: int = S.HORIZON_DAYS) -> DataFrame:
+def drop_unlabelled(spark: SparkSession, data_dir: str, horizon: int = S.HORIZON_DAYS, as_of: str = AS_OF) -> DataFrame:
     """Label-table rows whose label is neither NULL nor NaN."""
-    labels = series.forward_label(_features(spark, data_dir), horizon, complete_col=None)
+    labels = series.forward_label(_features(spark, data_dir, as_of), horizon, complete_col=None)
     return drop_unlabelled_rows(labels.select(*S.KEYS, "ds", S.LABEL_COL))
 
 
@@ -233,19 +235,19 @@ def time_split(spark: SparkSession, data_dir: str, holdout_days: int = S.HOLDOUT
 
 def training_frame(spark: SparkSession, data_dir: str, horizon: int = S.HORIZON_DAYS,
                    holdout_days: int = S.HOLDOUT_DAYS, gap_days: int = 0,
-                   dest: str | None = None) -> DataFrame:
+                   dest: str | None = None, as_of: str = AS_OF) -> DataFrame:
     """Feature rows with complete forward labels, split into train and holdout tables."""
-    tf = build_training_frame(_features(spark, data_dir), horizon, holdout_days, gap_days)
+    tf = build_training_frame(_features(spark, data_dir, as_of), horizon, holdout_days, gap_days)
     dest = dest or output_path(spark, "tables", "training_frame", data_dir)
-    n_train = write_parquet(tf.train, f"{dest}/train", label="train")
-    n_holdout = write_parquet(tf.holdout, f"{dest}/holdout", label="holdout")
-    log.info("training frame: %d train rows, %d holdout rows, cutoff %s", n_train, n_holdout, tf.cutoff)
-    return spark.read.parquet(f"{dest}/train").unionByName(spark.read.parquet(f"{dest}/holdout"))
+    tf.frame.withColumn("part", F.col("split")).write.mode("overwrite").partitionBy("part").parquet(dest)
+    log.info("training frame written to %s, cutoff %s", dest, tf.cutoff)
+    schema = f"{', '.join(f'`{c}` {t}' for c, t in tf.frame.dtypes)}, part string"
+    return spark.read.schema(schema).parquet(dest).select(*tf.frame.columns)
 
 
-def validate_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_frame(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Check the training frame; raise ``ValueError`` when it is not valid."""
-    tf = build_training_frame(_features(spark, data_dir))
+    tf = build_training_frame(_features(spark, data_dir, as_of))
     report = validation_report(tf.frame)
     row = report.first()
     if not row["valid"]:
@@ -256,23 +258,23 @@ def validate_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
-def panel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_counts(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Feature rows, distinct series, and train and holdout sizes, in one row."""
-    features = cut_lineage(_features(spark, data_dir))
-    tf = build_training_frame(features)
-    split_counts = tf.frame.agg(
-        F.count_if(F.col("split") == "train").alias("train_rows"),
-        F.count_if(F.col("split") == "holdout").alias("holdout_rows"),
-    ).first()
-    sizes = features.agg(
-        F.count(F.lit(1)).alias("feature_rows"),
-        F.count_distinct(*S.KEYS).alias("series"),
+    # One pass counts rows and labelled rows per day and series-start; the cutoff then only picks days.
+    rows = series.forward_label(_features(spark, data_dir, as_of).select(*S.KEYS, "ds", "units"), S.HORIZON_DAYS)
+    labelled = F.col("label_complete") & F.col(S.LABEL_COL).isNotNull() & ~F.isnan(S.LABEL_COL)
+    first = F.row_number().over(Window.partitionBy(*S.KEYS).orderBy("ds")) == 1
+    days = rows.select("ds", labelled.alias("labelled"), first.alias("first")).groupBy("ds").agg(
+        F.count("*").alias("rows"), F.count_if("first").alias("series"), F.count_if("labelled").alias("labelled")
     )
-    return sizes.select(
-        "feature_rows",
-        "series",
-        F.lit(split_counts["train_rows"]).cast("long").alias("train_rows"),
-        F.lit(split_counts["holdout_rows"]).cast("long").alias("holdout_rows"),
+    last = F.max(F.when(F.col("labelled") > 0, F.col("ds"))).over(Window.partitionBy())
+    train = F.col("ds") <= F.date_sub(last, S.HOLDOUT_DAYS)
+    # One row per calendar day is left here.
+    return days.withColumn("train", train).agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("feature_rows"),
+        F.coalesce(F.sum("series"), F.lit(0)).alias("series"),
+        F.coalesce(F.sum(F.when(F.col("train"), F.col("labelled"))), F.lit(0)).alias("train_rows"),
+        F.coalesce(F.sum(F.when(~F.col("train"), F.col("labelled"))), F.lit(0)).alias("holdout_rows"),
     )
 
 
@@ -288,12 +290,12 @@ def panel_counts_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -
     )
 
 
-def min_history_filter(spark: SparkSession, data_dir: str, min_history: int = S.MIN_HISTORY) -> DataFrame:
+def min_history_filter(spark: SparkSession, data_dir: str, min_history: int = S.MIN_HISTORY, as_of: str = AS_OF) -> DataFrame:
     """Feature rows of the series with at least ``min_history`` rows."""
-    kept = series.min_history_filter(_features(spark, data_dir).select(*S.KEYS, "ds", "units"), min_history)
+    kept = series.min_history_filter(_features(spark, data_dir, as_of).select(*S.KEYS, "ds", "units"), min_history)
     return kept.select(*S.KEYS, "ds", "units", F.col("n_rows").cast("long"))
 
 
-def future_dates(spark: SparkSession, data_dir: str, horizon: int = S.HORIZON_DAYS) -> DataFrame:
+def future_dates(spark: SparkSession, data_dir: str, horizon: int = S.HORIZON_DAYS, as_of: str = AS_OF) -> DataFrame:
     """The ``horizon`` days after each feature-table series' last date."""
-    return series.future_dates(_features(spark, data_dir).select(*S.KEYS, "ds"), horizon)
+    return series.future_dates(_features(spark, data_dir, as_of).select(*S.KEYS, "ds"), horizon)

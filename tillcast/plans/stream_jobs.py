@@ -13,9 +13,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast import schema as S
-from tillcast.operators import gbt as G
-from tillcast.plans.model_jobs import _training, train_and_predict
-from tillcast.session import workspace
+from tillcast.plans.sales_jobs import AS_OF
+from tillcast.plans.serving_jobs import served_model
+from tillcast.session import path_exists, workspace
 from tillcast.sources.tables import check_schema, table_path
 from tillcast.streaming import rollup as SR
 from tillcast.streaming import scoring as SS
@@ -25,23 +25,56 @@ def _tag(*parts: str) -> str:
     return hashlib.sha256("|".join(parts).encode()).hexdigest()[:16]
 
 
-def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the request log as a stream with the trained model; return all answers."""
-    check_schema(spark.read.parquet(table_path(data_dir, "score_requests")), S.SCORE_REQUESTS)
-    model, model_path, _ = train_and_predict(spark, _training(spark, data_dir), G.TreeParams())
-    root = workspace(spark, "streams", f"score-{_tag(data_dir, model_path)}")
-    stream = SS.request_stream(spark, data_dir.rstrip("/"), file_glob="score_requests.parquet")
-    query = SS.start_scoring(stream, model, f"{root}/sink", f"{root}/checkpoint")
+def stream_source(table: str) -> str:
+    """A pattern that matches the table only: streams take a pattern for single files and folders alike."""
+    table = table.rstrip("/")
+    return f"{table[:-1]}[{table[-1]}]"
+
+
+def input_files(spark: SparkSession, table: str) -> set[tuple[str, int, int]]:
+    """Path, size and time of the table's files."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(table)
+    listed, found = place.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(place, True), set()
+    while listed.hasNext():
+        f = listed.next()
+        if f.getPath().getName()[0] not in "._":
+            found.add((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return found
+
+
+def _stream_root(spark: SparkSession, table: str, name: str) -> str:
+    """The folder of the stream's state: the latest one whose input files are all still as they were read."""
+    now, top = input_files(spark, table), workspace(spark, "streams", name)
+    generation = 0
+    while path_exists(spark, f"{top}/{generation + 1}/inputs"):
+        generation += 1
+    seen = {tuple(r) for r in spark.read.parquet(f"{top}/{generation}/inputs").collect()} if generation else None
+    if seen is None or not seen <= now:
+        generation, seen = generation + 1, set()
+    if now - seen:
+        spark.createDataFrame(sorted(now - seen), "path string, size long, time long").write.mode("append").parquet(f"{top}/{generation}/inputs")
+    return f"{top}/{generation}"
+
+
+def stream_score(spark: SparkSession, data_dir: str, model_path: str | None = None, as_of: str = AS_OF) -> DataFrame:
+    """Score the request log as a stream with a saved or the trained model; return all answers."""
+    table = table_path(data_dir, "score_requests")
+    check_schema(spark.read.parquet(table), S.SCORE_REQUESTS)
+    model, model_path = served_model(spark, data_dir, model_path, as_of)
+    root = _stream_root(spark, table, f"score-{_tag(data_dir, model_path)}")
+    query = SS.start_scoring(SS.request_stream(spark, stream_source(table)), model, f"{root}/sink", f"{root}/checkpoint")
     query.awaitTermination()
     return SS.read_scored(spark, f"{root}/sink")
 
 
-def stream_daily_rollup(spark: SparkSession, data_dir: str, late_days: int = SR.LATE_DAYS) -> DataFrame:
+def stream_daily_rollup(spark: SparkSession, data_dir: str, late_days: int = SR.LATE_DAYS,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain the daily rollup from the line stream; return the published daily table."""
-    check_schema(spark.read.parquet(table_path(data_dir, "pos_daily")), S.POS_DAILY)
+    table = table_path(data_dir, "pos_daily")
+    check_schema(spark.read.parquet(table), S.POS_DAILY)
     # The key names the sink layout too, so a checkpoint of another layout is never resumed.
-    root = workspace(spark, "streams", f"rollup-{_tag(data_dir, 'daily-by-month')}")
-    lines = SR.line_stream(spark, data_dir.rstrip("/"), file_glob="pos_daily.parquet")
+    root = _stream_root(spark, table, f"rollup-{_tag(data_dir, 'daily-by-version')}")
+    lines = SR.line_stream(spark, stream_source(table), max_files_per_trigger=max_files_per_trigger)
     query = SR.start_rollup(lines, f"{root}/daily", f"{root}/checkpoint", late_days)
     query.awaitTermination()
     return SR.current_daily(spark, f"{root}/daily")

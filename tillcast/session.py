@@ -50,13 +50,12 @@ def workspace(spark: SparkSession, *parts: str) -> str:
 
 
 def output_path(spark: SparkSession, kind: str, name: str, data_dir: str) -> str:
-    """Default destination of a job's output: one folder per job and input folder.
+    """Default destination of a job's output: a new folder for every run.
 
-    Runs over different inputs never replace each other's results; a rerun
-    over the same input replaces its own.
+    No run replaces what another returned, whatever its input and parameters.
     """
     tag = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return workspace(spark, kind, f"{name}-{tag}")
+    return fresh_path(spark, kind, f"{name}-{tag}")
 
 
 def fresh_path(spark: SparkSession, *parts: str) -> str:
@@ -64,6 +63,12 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return workspace(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place))
+
+
 def cut_lineage(df):
     """Materialise ``df`` in the shared checkpoint folder and return it.
 
