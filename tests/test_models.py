@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import math
+import uuid
 
 import numpy as np
 import pytest
@@ -27,8 +29,13 @@ def small_frame(spark):
 
 
 @pytest.fixture(scope="module")
-def small_model(spark, small_frame):
-    return G.trained_model(spark, small_frame.train, SMALL)
+def source():
+    return f"a small panel {uuid.uuid4()}"
+
+
+@pytest.fixture(scope="module")
+def small_model(spark, small_frame, source):
+    return G.trained_model(spark, lambda: small_frame.train, source, SMALL)
 
 
 def test_predictions_finite_and_repeatable(spark, small_frame, small_model):
@@ -40,12 +47,17 @@ def test_predictions_finite_and_repeatable(spark, small_frame, small_model):
     assert [r.yhat for r in a] == [r.yhat for r in b]
 
 
-def test_stored_model_is_reused(spark, small_frame, small_model):
+def test_stored_model_is_reused_without_its_rows(spark, small_frame, small_model, source):
+    def not_needed():
+        raise AssertionError("a stored model needs no training rows")
+
     _, path = small_model
-    _, path_again = G.trained_model(spark, small_frame.train, SMALL)
-    assert path_again == path
-    _, other = G.trained_model(spark, small_frame.train, G.TreeParams(n_estimators=3, max_depth=2))
-    assert other != path
+    assert G.trained_model(spark, not_needed, source, SMALL)[1] == path
+    few = G.TreeParams(n_estimators=3, max_depth=2)
+    _, other = G.trained_model(spark, lambda: small_frame.train, source, few)
+    _, refitted = G.trained_model(spark, lambda: small_frame.train, source, few, refit=True)
+    assert len({path, other, refitted}) == 3
+    assert G.trained_model(spark, not_needed, source, few)[1] == refitted
 
 
 def test_save_load_roundtrip(spark, small_frame, small_model, scratch_dir):
@@ -90,7 +102,7 @@ def test_eval_curve_ends_at_model_rmse(spark, small_frame, small_model):
 def test_smoke_configuration_passes_loose_gate(spark):
     features = features_from_daily(synthetic_demand(spark).drop("t"))
     tf = build_training_frame(features, labeller="placeholder")
-    model, _ = G.trained_model(spark, tf.train, G.TreeParams(n_estimators=60, max_depth=4, learning_rate=0.1))
+    model = G.fit_model(tf.train, G.TreeParams(n_estimators=60, max_depth=4, learning_rate=0.1))
     m = error_metrics(G.score(model, tf.holdout, [S.LABEL_COL]), y=S.LABEL_COL).first()
     assert 0 <= m.wmape < 0.9
     assert m.wmape <= 0.35 and m.n_pairs == 336
@@ -145,3 +157,14 @@ def test_baseline_range_and_intervals(spark):
     rows = B.forecasts_of(fit, intervals=True).collect()
     assert len(rows) == 20
     assert all(r.yhat_lower < r.yhat < r.yhat_upper for r in rows)
+
+
+def test_baseline_bounds_hold_four_days_in_five(spark):
+    """Twelve made-up series of known noise: the bounds are meant to hold 80 % of the days."""
+    random, t = np.random.default_rng(3), np.arange(528)
+    truth = {f"K{k}": 40 + 8 * np.sin(2 * np.pi * t / 7) + random.normal(0, 3, len(t)) for k in range(12)}
+    frames = [_daily(spark, values[:500], sku) for sku, values in truth.items()]
+    fit = B.fit_baseline(functools.reduce(lambda a, b: a.unionByName(b), frames), horizon=28, intervals=True)
+    rows = B.forecasts_of(fit, intervals=True).collect()
+    inside = [r.yhat_lower <= truth[r.sku_id][(r.ds - dt.date(2023, 1, 1)).days] <= r.yhat_upper for r in rows]
+    assert len(inside) == 12 * 28 and 0.7 <= np.mean(inside) <= 0.9

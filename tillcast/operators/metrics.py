@@ -30,6 +30,11 @@ def metric_columns(y: str = "y", yhat: str = "yhat", eps: float = S.MAPE_EPS) ->
     }
 
 
+def gate_passed(wmape: str, threshold: float) -> Column:
+    """Whether a WMAPE is at most ``threshold``; a NULL one fails."""
+    return F.coalesce(F.col(wmape) <= F.lit(threshold), F.lit(False))
+
+
 def error_metrics(pairs: DataFrame, group_cols: list[str] | tuple[str, ...] = (), y: str = "y",
                   yhat: str = "yhat", eps: float = S.MAPE_EPS, names: tuple[str, ...] = METRIC_NAMES,
                   count_name: str | None = "n_pairs") -> DataFrame:

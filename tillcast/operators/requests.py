@@ -137,6 +137,11 @@ def request_items(decoded: DataFrame, keep_row: bool = False) -> DataFrame:
     )
 
 
+def request_features(decoded: DataFrame) -> DataFrame:
+    """The feature map, as sent, of every single request and batch element of the 'ok' requests."""
+    return decoded.where(F.col("status") == "ok").select(F.explode("items").alias("features"))
+
+
 def answer_requests(decoded: DataFrame, score: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """One response per log row: JSON for 'ok' requests, NULL otherwise.
 

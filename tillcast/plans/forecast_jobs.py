@@ -97,11 +97,7 @@ def metrics_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_gate(spark: SparkSession, data_dir: str, threshold: float = S.WMAPE_THRESHOLD) -> DataFrame:
     """Pass/fail per forecast run: WMAPE at most ``threshold``; a NULL WMAPE fails."""
-    wm = metric_wmape(spark, data_dir)
-    return wm.select(
-        "run_id", "model", "wmape",
-        F.coalesce(F.col("wmape") <= F.lit(threshold), F.lit(False)).alias("passed"),
-    )
+    return metric_wmape(spark, data_dir).select("run_id", "model", "wmape", M.gate_passed("wmape", threshold).alias("passed"))
 
 
 def forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Jobs that train, evaluate, save and apply the demand models.
 
-The tree model is content-addressed (see ``operators.gbt.trained_model``):
-every job that needs "the trained model" for the same training rows and
-parameters fits it once and then loads it, so scoring jobs do not refit.
+A trained tree model is found again by the sales files, options and
+parameters it was trained with (see ``sales_model``), so scoring jobs
+neither refit it nor read the sales to find it. ``gbt_train`` always fits.
 Training rows are checkpointed before the fit, so a lost executor during
 the many boosting rounds recomputes from the checkpoint.
 """
@@ -22,13 +22,15 @@ from tillcast.functions.calendar import holiday_calendar
 from tillcast.operators import baseline as B
 from tillcast.operators import gbt as G
 from tillcast.operators.metrics import error_metrics, label_window_sums
-from tillcast.operators.split import assert_valid
+from tillcast.operators.rollup import daily_rollup
+from tillcast.operators.series import complete_forward_label, series_window
+from tillcast.operators.split import assert_valid, drop_unlabelled
 from tillcast.plans.features import build_feature_table
 from tillcast.plans.sales_jobs import AS_OF
 from tillcast.plans.training import TrainingFrame, build_training_frame
 from tillcast.session import cut_lineage, fresh_path, output_path
 from tillcast.sources.sinks import write_parquet
-from tillcast.sources.tables import read_pos_daily
+from tillcast.sources.tables import input_files, read_pos_daily, sales_lines, table_path
 
 log = logging.getLogger("tillcast")
 
@@ -44,16 +46,33 @@ def _training(spark: SparkSession, data_dir: str, horizon: int = S.HORIZON_DAYS,
     return build_training_frame(_features(spark, data_dir, as_of), horizon, holdout_days)
 
 
-def train_and_predict(spark: SparkSession, tf: TrainingFrame, params: G.TreeParams,
-                      record_curve: str | None = None, refit: bool = False) -> tuple[PipelineModel, str, DataFrame]:
-    """Validate, fit the model (or load it, unless `refit`), and predict the holdout rows."""
+def sales_model(spark: SparkSession, data_dir: str, params: G.TreeParams = G.TreeParams(), as_of: str = AS_OF,
+                horizon: int = S.HORIZON_DAYS, holdout_days: int = S.HOLDOUT_DAYS,
+                frame: TrainingFrame | None = None, refit: bool = False) -> tuple[PipelineModel, str]:
+    """The tree model trained on the sales of ``data_dir``, and its path.
+
+    A model that an earlier job trained on the same files with the same
+    options is loaded, without reading any sales, unless ``refit`` is set.
+    ``frame`` is the training frame, if the caller has built it already.
+    """
+    files = sorted(input_files(spark, table_path(data_dir, "pos_daily")))
+
+    def train() -> DataFrame:
+        return checked(frame or _training(spark, data_dir, horizon, holdout_days, as_of)).train
+
+    return G.trained_model(spark, train, repr((files, str(as_of), horizon, holdout_days)), params, refit=refit)
+
+
+def checked(tf: TrainingFrame) -> TrainingFrame:
+    """The frame itself; ``ValueError`` when no model can be trained on it."""
+    if tf.cutoff is None:
+        raise ValueError("no labelled rows to train on: the sales up to the end date are too short")
     assert_valid(tf.frame)
-    model, path = G.trained_model(spark, tf.train, params, refit=refit)
-    if record_curve:
-        curve = eval_curve_frame(spark, model, tf.holdout)
-        write_parquet(curve, record_curve, label="gbt_eval_curve")
-    predictions = G.score(model, tf.holdout, [*KEY_COLS, S.LABEL_COL])
-    return model, path, predictions
+    return tf
+
+
+def predict_holdout(model: PipelineModel, tf: TrainingFrame) -> DataFrame:
+    return G.score(model, tf.holdout, [*KEY_COLS, S.LABEL_COL])
 
 
 def eval_curve_frame(spark: SparkSession, model: PipelineModel, holdout: DataFrame) -> DataFrame:
@@ -71,18 +90,17 @@ def gbt_train(spark: SparkSession, data_dir: str, params: dict | str | None = No
     per boosting round.
     """
     tf = _training(spark, data_dir, horizon, holdout_days, as_of)
-    tree_params = G.TreeParams().override(params)
-    _, _, predictions = train_and_predict(
-        spark, tf, tree_params, refit=True, record_curve=output_path(spark, "tables", "gbt_eval_curve", data_dir)
-    )
-    return predictions
+    model, _ = sales_model(spark, data_dir, G.TreeParams().override(params), as_of, horizon, holdout_days, tf, refit=True)
+    write_parquet(eval_curve_frame(spark, model, tf.holdout), output_path(spark, "tables", "gbt_eval_curve", data_dir),
+                  label="gbt_eval_curve")
+    return predict_holdout(model, tf)
 
 
 def gbt_eval_curve(spark: SparkSession, data_dir: str, params: dict | str | None = None, as_of: str = AS_OF, horizon: int = S.HORIZON_DAYS,
                    holdout_days: int = S.HOLDOUT_DAYS) -> DataFrame:
     """Holdout RMSE after each boosting round of the trained model."""
     tf = _training(spark, data_dir, horizon, holdout_days, as_of)
-    model, _, _ = train_and_predict(spark, tf, G.TreeParams().override(params))
+    model, _ = sales_model(spark, data_dir, G.TreeParams().override(params), as_of, horizon, holdout_days, tf)
     return eval_curve_frame(spark, model, tf.holdout)
 
 
@@ -91,7 +109,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str, as_of: str = AS_OF, hori
     """Save the trained model to a new path, load it, and predict the holdout with both."""
     tf = _training(spark, data_dir, horizon, holdout_days, as_of)
     params = G.TreeParams()
-    model, _, _ = train_and_predict(spark, tf, params)
+    model, _ = sales_model(spark, data_dir, params, as_of, horizon, holdout_days, tf)
     path = fresh_path(spark, "models", "roundtrip")
     G.save_model(spark, model, path, params)
     loaded, record = G.load_model(spark, path)
@@ -106,9 +124,8 @@ def model_roundtrip(spark: SparkSession, data_dir: str, as_of: str = AS_OF, hori
 def batch_score(spark: SparkSession, data_dir: str, as_of: str = AS_OF, horizon: int = S.HORIZON_DAYS,
                 holdout_days: int = S.HOLDOUT_DAYS) -> DataFrame:
     """Predict every feature-table row with the trained model."""
-    features = cut_lineage(_features(spark, data_dir, as_of))
-    model, _, _ = train_and_predict(spark, build_training_frame(features, horizon, holdout_days), G.TreeParams())
-    return G.score(model, features, KEY_COLS)
+    model, _ = sales_model(spark, data_dir, as_of=as_of, horizon=horizon, holdout_days=holdout_days)
+    return G.score(model, _features(spark, data_dir, as_of), KEY_COLS)
 
 
 def fit_baseline_through(features: DataFrame, cutoff: dt.date, last: dt.date,
@@ -150,11 +167,11 @@ def evaluate_gate(spark: SparkSession, data_dir: str, threshold: float = S.WMAPE
                   holdout_days: int = S.HOLDOUT_DAYS) -> DataFrame:
     """Score the holdout with both models, report both WMAPEs, gate on the tree model."""
     features = cut_lineage(_features(spark, data_dir, as_of))
-    tf = build_training_frame(features, horizon, holdout_days)
-    _, _, predictions = train_and_predict(spark, tf, G.TreeParams().override(params))
+    tf = checked(build_training_frame(features, horizon, holdout_days))
+    model, _ = sales_model(spark, data_dir, G.TreeParams().override(params), as_of, horizon, holdout_days, tf)
     last = features.agg(F.max("ds")).first()[0]
     fc = B.forecasts_of(cut_lineage(fit_baseline_through(features, tf.cutoff, last)))
-    result = gate_metrics(tf, predictions, fc, features, threshold)
+    result = gate_metrics(tf, predict_holdout(model, tf), fc, features, threshold)
     row = spark.createDataFrame([tuple(result[k] for k in result)], GATE_ROW)
     write_parquet(row, output_path(spark, "tables", "evaluate_gate", data_dir), label="gate")
     return row
@@ -189,3 +206,73 @@ def baseline_intervals(spark: SparkSession, data_dir: str, horizon: int = S.HORI
     fit = B.fit_baseline(build_feature_table(pos, as_of), horizon, min_history,
                          holidays=calendar, intervals=True)
     return B.forecasts_of(fit, intervals=True)
+
+
+def latest_rows(features: DataFrame) -> DataFrame:
+    """The last feature row of every series."""
+    columns = [c for c in features.columns if c not in (*S.KEYS, "ds")]
+    last = features.groupBy(*S.KEYS).agg(F.max_by(F.struct("ds", *columns), "ds").alias("last"))
+    return last.select(*S.KEYS, "last.*")
+
+
+def last_sale_day(pos: DataFrame) -> dt.date | None:
+    return pos.agg(F.max(F.to_date("sale_date"))).first()[0]
+
+
+def weekly_forecast(spark: SparkSession, data_dir: str, as_of: str | None = None, dest: str | None = None) -> DataFrame:
+    """Next week's demand of every series, by the tree model and by the seasonal baseline.
+
+    ``as_of`` is the last sale day unless given. A series that stopped selling keeps its row, and ``last_ds`` shows
+    it; one too short for the baseline has only the tree forecast. Writes the forecast table, to ``dest`` if given.
+    """
+    pos = read_pos_daily(spark, data_dir)
+    as_of = str(as_of or last_sale_day(pos) or AS_OF)
+    features = build_feature_table(pos, as_of)
+    model, _ = sales_model(spark, data_dir, as_of=as_of)
+    trees = G.score(model, latest_rows(features), [*S.KEYS, "ds"])
+    baseline = B.forecasts_of(B.fit_baseline(features)).groupBy(*S.KEYS).agg(F.sum("yhat").alias("yhat_baseline"))
+    both = trees.join(baseline, list(S.KEYS), "left").select(
+        *S.KEYS, F.col("ds").alias("last_ds"), F.col("yhat").alias("yhat_gbt"), "yhat_baseline"
+    )
+    dest = dest or output_path(spark, "tables", "weekly_forecast", data_dir)
+    write_parquet(both, dest, label="weekly_forecast")
+    return spark.read.parquet(dest)
+
+
+#: Trees of each replayed month: enough to compare months, quick to fit again and again.
+REPLAY_TREES = G.TreeParams(n_estimators=60, max_depth=4, learning_rate=0.1)
+
+
+def month_ends_before(day: dt.date, months: int) -> list[dt.date]:
+    """The last days of the ``months`` calendar months before that of ``day``, the latest first."""
+    ends = []
+    for _ in range(months):
+        day = day.replace(day=1) - dt.timedelta(days=1)
+        ends.append(day)
+    return ends
+
+
+def rolling_backtest(spark: SparkSession, data_dir: str, months: int = 6, last_day: dt.date | None = None,
+                     params: G.TreeParams = REPLAY_TREES) -> DataFrame:
+    """Replay past month ends: what a model trained on the sales until then forecast, and what was sold.
+
+    Each series is forecast from its last feature row, over its next seven sale days. ``naive`` is a week at the mean
+    of its last seven. The months are those before ``last_day``, the last sale day unless given; one without any
+    labelled row has no forecasts.
+    """
+    pos = read_pos_daily(spark, data_dir)
+    following = series_window().rowsBetween(1, S.HORIZON_DAYS)
+    sold = daily_rollup(sales_lines(pos)).select(
+        *S.KEYS, "ds", F.sum("units").over(following).alias("y"), F.count("*").over(following).alias("days")
+    ).where((F.col("days") == S.HORIZON_DAYS) & F.col("y").isNotNull()).drop("days")
+    forecasts = spark.createDataFrame([], "as_of date, store_id string, sku_id string, ds date, naive double, yhat double")
+    last_day = last_day or last_sale_day(pos)
+    for as_of in month_ends_before(last_day, months) if last_day else []:
+        features = cut_lineage(build_feature_table(pos, as_of))
+        train = cut_lineage(drop_unlabelled(complete_forward_label(features)))
+        if train.isEmpty():
+            continue
+        naive = (S.HORIZON_DAYS * F.coalesce("units_ma_7", F.lit(0.0))).alias("naive")
+        rows = latest_rows(features).select("*", F.lit(as_of).alias("as_of"), naive)
+        forecasts = forecasts.unionByName(G.score(G.fit_model(train, params), rows, forecasts.columns[:-1]))
+    return forecasts.join(sold, [*S.KEYS, "ds"]).select("as_of", *S.KEYS, "ds", "y", "naive", "yhat")

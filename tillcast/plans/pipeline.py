@@ -18,7 +18,7 @@ from tillcast.operators import gbt as G
 from tillcast.operators.registry import publish_if_passed
 from tillcast.operators.metrics import error_metrics
 from tillcast.plans.features import build_feature_table, features_from_daily
-from tillcast.plans.model_jobs import fit_baseline_through, gate_metrics, train_and_predict
+from tillcast.plans.model_jobs import checked, fit_baseline_through, gate_metrics, predict_holdout
 from tillcast.plans.sales_jobs import AS_OF
 from tillcast.plans.serving_jobs import registry_versions, registry_path
 from tillcast.plans.training import build_training_frame
@@ -44,21 +44,21 @@ def run_training(spark: SparkSession, pos: DataFrame, versions: DataFrame, run_d
     """Run every stage; return the run summary (see ``RUN_ROW``)."""
     feature_rows = write_parquet(build_feature_table(pos, as_of), f"{run_dir}/features", label="features")
     features = spark.read.parquet(f"{run_dir}/features")
-    tf = build_training_frame(features, horizon, holdout_days)
+    tf = checked(build_training_frame(features, horizon, holdout_days))
     train_rows = write_parquet(tf.train, f"{run_dir}/train", label="train")
     holdout_rows = write_parquet(tf.holdout, f"{run_dir}/holdout", label="holdout")
-    model, model_path, predictions = train_and_predict(spark, tf, params, refit=True)
+    model = G.fit_model(tf.train, params)
     last = features.agg(F.max("ds")).first()[0]
     write_parquet(fit_baseline_through(features, tf.cutoff, last, min_history), f"{run_dir}/baseline_fit",
                   label="baseline_fit")
     forecast = B.forecasts_of(spark.read.parquet(f"{run_dir}/baseline_fit"))
-    gate = gate_metrics(tf, predictions, forecast, features, threshold)
+    gate = gate_metrics(tf, predict_holdout(model, tf), forecast, features, threshold)
     write_parquet(spark.createDataFrame([tuple(gate.values())], ", ".join(
         f"{k} {t}" for k, t in zip(gate, ("double", "double", "bigint", "bigint", "boolean"))
     )), f"{run_dir}/gate", label="gate")
 
     def save(uri: str) -> None:
-        G.save_model(spark, model, uri, params, {"trained_from": model_path})
+        G.save_model(spark, model, uri, params)
 
     published = publish_if_passed(
         spark, versions, registry_dir, display_name, gate["passed"], gate["wmape_gbt"],
@@ -110,10 +110,10 @@ def panel_forecast_run(spark: SparkSession, daily: DataFrame, run_dir: str, para
     feature_rows = write_parquet(features_from_daily(daily), f"{run_dir}/features", label="features")
     features = spark.read.parquet(f"{run_dir}/features")
     series = features.select(*S.KEYS).distinct().count()
-    tf = build_training_frame(features, horizon, holdout_days, labeller=labeller)
-    model, _, predictions = train_and_predict(spark, tf, params)
+    tf = checked(build_training_frame(features, horizon, holdout_days, labeller=labeller))
+    model = G.fit_model(tf.train, params)
     G.save_model(spark, model, f"{run_dir}/model", params)
-    m = error_metrics(predictions, y=S.LABEL_COL).first()
+    m = error_metrics(predict_holdout(model, tf), y=S.LABEL_COL).first()
     passed = bool(m["wmape"] is not None and m["wmape"] <= threshold)
     row = (
         feature_rows, series, tf.train.count(), m["n_pairs"],

@@ -1,15 +1,20 @@
-"""Jobs that show what the sales and forecasts are worth: repeated deliveries, series profiles, forecast drift."""
+"""Jobs that show what the sales, forecasts and requests are worth: repeats, gaps, profiles, drift and skew."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast import schema as S
+from tillcast.operators.requests import decode_requests, request_features
 from tillcast.operators.rollup import daily_rollup
 from tillcast.plans.features import build_feature_table
 from tillcast.plans.forecast_jobs import forecast_actuals_join
-from tillcast.sources.tables import read_forecasts, read_pos_daily, sales_lines
+from tillcast.plans.sales_jobs import AS_OF
+from tillcast.plans.training import build_training_frame
+from tillcast.sources.tables import read_forecasts, read_pos_daily, read_score_requests, sales_lines
 
 
 def sales_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +71,50 @@ def forecast_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("change", F.when(F.abs(change) <= 1e-9, 0.0).otherwise(change))
         .select("run_id", "prev_run_id", "model", *S.KEYS, "wmape", "prev_wmape", "change", F.coalesce(F.col("change") > 0, F.lit(False)).alias("worse"))
     )
+
+
+def demand_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stretch of days between two selling days on which a series sold nothing: likely stock-outs.
+
+    ``expected_units`` is what the series would have sold at its daily mean of the 28 calendar days before.
+    """
+    series = Window.partitionBy(*S.KEYS).orderBy(F.unix_date("ds"))
+    daily = daily_rollup(sales_lines(read_pos_daily(spark, data_dir))).select(*S.KEYS, "ds", "units")
+    selling = daily.withColumn("before", F.sum("units").over(series.rangeBetween(-27, 0))).where("units > 1e-9")
+    days = F.date_diff("next", "ds") - 1
+    return selling.withColumn("next", F.lead("ds").over(series)).where(days > 0).select(
+        *S.KEYS, F.date_add("ds", 1).alias("gap_start"), F.date_sub("next", 1).alias("gap_end"),
+        days.cast("long").alias("days"), (days * F.col("before") / 28).alias("expected_units"),
+    )
+
+
+def _per_input(row: DataFrame, values: Iterable[str]) -> DataFrame:
+    """One row per model input, from a single row with a column for each value and input."""
+    return row.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), *[F.col(f"{name}_{c}").alias(name) for name in values]) for c in S.MODEL_INPUTS
+    ])))
+
+
+def feature_skew(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Per model input, its mean in the scoring requests against its mean and spread in the training rows.
+
+    Shows the inputs that clients leave out or compute differently.
+    """
+    served = {
+        "n_items": lambda c: F.count("*"),
+        "n_absent": lambda c: F.count_if(~F.map_contains_key("features", c)),
+        "served_mean": lambda c: F.avg(F.coalesce(F.try_element_at("features", F.lit(c)), F.lit(0.0))),
+    }
+    trained = {
+        "train_mean": lambda c: F.avg(F.coalesce(F.col(c).cast("double"), F.lit(0.0))),
+        "train_sd": lambda c: F.stddev_pop(F.coalesce(F.col(c).cast("double"), F.lit(0.0))),
+    }
+    items = request_features(decode_requests(read_score_requests(spark, data_dir)))
+    train = build_training_frame(build_feature_table(read_pos_daily(spark, data_dir), as_of)).train
+    sides = [
+        _per_input(rows.agg(*[f(c).alias(f"{name}_{c}") for name, f in values.items() for c in S.MODEL_INPUTS]), values)
+        for rows, values in ((items, served), (train, trained))
+    ]
+    return sides[0].join(sides[1], "feature").withColumn(
+        "shift", F.try_divide(F.col("served_mean") - F.col("train_mean"), F.col("train_sd"))
+    )

@@ -16,7 +16,7 @@ from tillcast import schema as S
 from tillcast.plans.sales_jobs import AS_OF
 from tillcast.plans.serving_jobs import served_model
 from tillcast.session import path_exists, workspace
-from tillcast.sources.tables import check_schema, table_path
+from tillcast.sources.tables import check_schema, input_files, table_path
 from tillcast.streaming import rollup as SR
 from tillcast.streaming import scoring as SS
 
@@ -31,17 +31,6 @@ def stream_source(table: str) -> str:
     return f"{table[:-1]}[{table[-1]}]"
 
 
-def input_files(spark: SparkSession, table: str) -> set[tuple[str, int, int]]:
-    """Path, size and time of the table's files."""
-    place = spark._jvm.org.apache.hadoop.fs.Path(table)
-    listed, found = place.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(place, True), set()
-    while listed.hasNext():
-        f = listed.next()
-        if f.getPath().getName()[0] not in "._":
-            found.add((f.getPath().toString(), f.getLen(), f.getModificationTime()))
-    return found
-
-
 def _stream_root(spark: SparkSession, table: str, name: str) -> str:
     """The folder of the stream's state: the latest one whose input files are all still as they were read."""
     now, top = input_files(spark, table), workspace(spark, "streams", name)

@@ -124,6 +124,22 @@ RUN_CONFIGS = T.StructType(
 )
 
 # Normalised sales lines: one row per till line with its sale day.
+STORES = T.StructType(
+    [
+        T.StructField("store_key", T.LongType()),
+        T.StructField("store_id", T.StringType()),
+        T.StructField("region", T.StringType()),
+    ]
+)
+
+PRODUCTS = T.StructType(
+    [
+        T.StructField("product_key", T.LongType()),
+        T.StructField("sku_id", T.StringType()),
+        T.StructField("category", T.StringType()),
+    ]
+)
+
 SALES = T.StructType(
     [
         T.StructField("store_id", T.StringType()),

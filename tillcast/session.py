@@ -2,10 +2,10 @@
 
 Everything the library writes lives under one shared folder: the session
 setting ``spark.tillcast.workspace`` when given, else ``tillcast/`` inside the
-cluster's ``spark.checkpoint.dir``. When a session has no checkpoint folder,
-the library falls back to a ``_checkpoints`` folder inside the session's
-warehouse directory, which on a cluster is shared storage as well, and
-registers it as the checkpoint folder so ``DataFrame.checkpoint`` works.
+cluster's ``spark.checkpoint.dir``. Only a local session may do without one:
+there the library sets a ``_checkpoints`` folder inside the warehouse
+directory. On a cluster it raises an error, since executors could not read
+what others wrote to their own disks.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         # setCheckpointDir adds a random child folder; keep its parent as root.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     root = f"{warehouse}/_checkpoints"
     spark.sparkContext.setCheckpointDir(root)

@@ -19,6 +19,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def input_files(spark: SparkSession, table: str) -> set[tuple[str, int, int]]:
+    """Path, size and time of the table's files."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(table)
+    listed, found = place.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(place, True), set()
+    while listed.hasNext():
+        f = listed.next()
+        if f.getPath().getName()[0] not in "._":
+            found.add((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return found
+
+
 def check_schema(df: DataFrame, declared: T.StructType, optional: tuple[str, ...] = ()) -> None:
     """Raise ``ValueError`` when a declared column is missing or has another type."""
     actual = {f.name: f.dataType for f in df.schema.fields}
@@ -77,6 +88,14 @@ def read_model_versions(spark: SparkSession, path: str) -> DataFrame:
     return read_checked(spark, path, S.MODEL_VERSIONS)
 
 
+def read_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_checked(spark, table_path(data_dir, "stores"), S.STORES)
+
+
+def read_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_checked(spark, table_path(data_dir, "products"), S.PRODUCTS)
+
+
 def read_run_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_checked(spark, table_path(data_dir, "run_configs"), S.RUN_CONFIGS)
 
