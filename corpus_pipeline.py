@@ -13,32 +13,45 @@ from tillcast.llm.quality import judge_quality, train_classifier
 from tillcast.llm.queries import GOOD, read
 from tillcast.session import fresh_path
 
+#: Documents handed to Python at once: they can be long, and a task holds several copies of a batch.
+BATCH = 2_000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Keep the memory of Python tasks low for the rest of the session."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH)
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
+    bound_batches(spark)
     model = train_classifier(docs, read(spark, data_dir, "labels"), "doc_id", "text", GOOD)
     return judge_quality(docs, model).where("accepted").select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
+    bound_batches(spark)
     extra = near_duplicates(docs).where("not kept").select("doc_id")
     return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain benchmark items."""
+    bound_batches(spark)
     leaks = benchmark_matches(docs, read(spark, data_dir, "benchmark")).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data in the texts, and count their characters anew."""
+    bound_batches(spark)
     return docs.withColumn("text", redact_personal_data("text")).withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut the documents into training sequences."""
+    bound_batches(spark)
     return pack_documents(docs)
 
 
