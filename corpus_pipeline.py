@@ -13,13 +13,14 @@ from tillcast.llm.quality import judge_quality, train_classifier
 from tillcast.llm.queries import GOOD, read
 from tillcast.session import fresh_path
 
-#: Documents handed to Python at once: they can be long, and a task holds several copies of a batch.
-BATCH = 2_000
+#: Rows and bytes handed to Python at once: documents can be long, and a task holds several copies of a batch.
+BATCH_ROWS, BATCH_BYTES = 2_000, 8 << 20
 
 
 def bound_batches(spark: SparkSession) -> None:
     """Keep the memory of Python tasks low for the rest of the session."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
