@@ -128,6 +128,8 @@ def test_main_text_of_unseen_pages(spark, tree):
         right += main_text(page, tree) == "\n".join(main)
     assert right / total >= 0.95
     assert main_text("<article><p>Fish &amp; \n chips<br>now &lt;3</p><p><b>So</b>it</p>", tree) == "Fish & chips now <3\nSoit"
+    layout = "<body class='page with-sidebar'><main class=has-comments><p class=ad>Buy boots.<p>The mill was flooded.</main></body>"
+    assert main_text(layout, tree) == "The mill was flooded."
     pages = spark.createDataFrame([(None,), ("",), ("no markup",), ("<p",)], "html string")
     assert [r[0] for r in pages.select(extract_main_text("html", tree)).collect()][:2] == ["", ""]
 

@@ -35,6 +35,8 @@ _FURNITURE_WORDS = re.compile(
     r"|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])"
 )
 _BODY_TAGS = frozenset(("article", "main"))
+#: Elements whose class tells of the page's layout ("with-sidebar"), not of their own content.
+_LAYOUT_TAGS = frozenset(("html", "body", "main"))
 FEATURES = (
     "words", "link_density", "words_before", "link_density_before", "words_after", "link_density_after", "in_furniture", "in_body",
 )
@@ -81,13 +83,15 @@ def text_blocks(html: str | None) -> list[Block]:
                 links = 0 if m[2] else 1
             continue
         blocks.append(block)
+        if not m[2] and tag == "p" and stack and stack[-1][0] == "p":  # a paragraph ends where the next one begins
+            stack.pop()
         if m[2]:
             for depth in range(len(stack) - 1, -1, -1):
                 if stack[depth][0] == tag:
                     del stack[depth:]
                     break
         elif tag not in _EMPTY and not m[4].endswith("/"):
-            names = " ".join(a or b or c for a, b, c in _NAMES.findall(m[4])) if m[4] else ""
+            names = " ".join(a or b or c for a, b, c in _NAMES.findall(m[4])) if m[4] and tag not in _LAYOUT_TAGS else ""
             # The header of an article is its headline, not the page's header.
             is_furniture = (tag in _FURNITURE_TAGS and not (tag == "header" and body)) or bool(names and _FURNITURE_WORDS.search(names))
             if tag in _BODY_TAGS or is_furniture or tag in ("div", "section", "ul", "ol", "table"):
