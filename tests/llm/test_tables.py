@@ -69,6 +69,7 @@ def test_near_duplicates_of_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a b c"), (3, "a b c"), (3, "a b c"), (7, None)], "doc_id long, text string")
     got = sorted(near_duplicates(docs).collect(), key=str)
     assert Counter((r.doc_id, r.component_id, r.kept) for r in got if r.doc_id) == {(3, 3, True): 2, (7, 7, True): 1}
+    assert [(r.component_id, r.kept) for r in got if r.doc_id is None] == [(None, True)]
     assert near_duplicates(docs.limit(0)).count() == 0
 
 

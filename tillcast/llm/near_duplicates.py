@@ -38,7 +38,8 @@ def near_duplicates(
     the group and `kept` marks its row. With the default bands, a pair exactly at 80 % is missed with a chance of
     6 in 100,000, and more similar pairs less often. Texts with fewer words than a shingle have one shingle, their
     whole word sequence. Null texts, and texts without words, have none and are alone. Rows that repeat an id are
-    judged by their own texts; a row without an id is alone and kept. Other columns are not read.
+    judged by their own texts; a row without an id has no component and is kept. Other columns
+    are not read.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = cut_lineage(docs.mapInArrow(
@@ -74,7 +75,7 @@ def near_duplicates(
 
     groups = cut_lineage(classes.join(found.withColumnRenamed("id", "first_id"), "first_id", "left"))
     out = signed.select("id", *same).join(groups, same, "left")
-    component = F.coalesce("component_id", "first_id", "id")
+    component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "first_id", "id"))
     return out.select(
         F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
         F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"),
@@ -163,7 +164,7 @@ def _candidates(batches, keys, similarity, every_pair) -> Iterator[pa.RecordBatc
         out = []
         for i, j in zip(starts[:-1], starts[1:], strict=True):
             if j - i > 1:
-                guess, error = estimates(words[i:j], sizes[i:j].astype(float), similarity)
+                guess, error = estimates(words[i:j], sizes[i:j].astype(np.float32), similarity)
                 if low[i] != high[i]:  # pairs within a chunk are compared in its own group
                     guess[chunk[i:j, None] == chunk[None, i:j]] = 0
                 if every_pair:
