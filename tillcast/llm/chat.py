@@ -202,11 +202,19 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             id_type = b["id"].type
             yield b
 
+    def finished() -> pa.RecordBatch:
+        kinds = (id_type, pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64())
+        columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)]
+        out.clear()
+        return pa.RecordBatch.from_arrays(columns, ["id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
+
     turns = loss = sha256()
     for key, new, (text, repeated, starts, lengths) in _conversations(typed(batches), ["text", "repeated", "loss_starts", "loss_lengths"]):
         if new:
             if out:
                 out[-1][2], out[-1][4] = turns.hexdigest(), loss.hexdigest()
+            if len(out) >= 10_000:
+                yield finished()
             turns, loss = sha256(), sha256()
             out.append([key, 0, "", 0, "", 0])
         row = out[-1]
@@ -220,9 +228,4 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row[5] += len(text)
     if out:
         out[-1][2], out[-1][4] = turns.hexdigest(), loss.hexdigest()
-    for k in range(0, len(out), 10_000):
-        part = list(zip(*out[k : k + 10_000], strict=True))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(part, (id_type, pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()), strict=True)],
-            ["id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"],
-        )
+        yield finished()
