@@ -40,8 +40,8 @@ _WORD = "|".join(sorted(DIGIT_WORDS, key=len, reverse=True))
 _DOT_WORD = r"[ ]+dot[ ]+|[ ]*[(\[{][ ]*(?:dot|\.)[ ]*[)\]}][ ]*"
 _PART = r"[A-Za-z0-9-]+"
 
-_INVISIBLE = re.compile("[­​-‍⁠﻿]+")
-_FOREIGN = re.compile("[Ͱ-ϿЀ-ԯ‐-․！-～­​-‍⁠﻿]")
+_INVISIBLE = re.compile(r"[\u00ad\u200b-\u200d\u2060\ufeff]+")
+_FOREIGN = re.compile(r"[\u0370-\u03ff\u0400-\u052f\u2010-\u2024\uff01-\uff5e\u00ad\u200b-\u200d\u2060\ufeff]")
 _SPELLED = re.compile(rf"(?i)\b(?:plus[ -]+)?(?:{_WORD}|[0-9])(?:(?:[ -]+(?:dot[ -]+)?)(?:{_WORD}|[0-9])){{3,}}\b")
 _NUMBER_PARTS = frozenset([*DIGIT_WORDS, *"0123456789", "dot", "plus"])
 _BRACKETED = re.compile(r"[(\[{] *(?:at|@|dot|\.)")
