@@ -134,6 +134,23 @@ def test_main_text_of_unseen_pages(spark, tree):
     assert [r[0] for r in pages.select(extract_main_text("html", tree)).collect()][:2] == ["", ""]
 
 
+@pytest.mark.parametrize("page", [
+    "<article><header class=entry-header><h1>{0}</h1></header><p>{1}</p></article>",
+    "<article><div class=entry-header><h1>{0}</h1></div><p>{1}</p></article>",
+    "<article class='post comments-open'><h1>{0}</h1><p>{1}</p></article>",
+    "<div class='site with-sidebar'><div><article><h1>{0}</h1><p>{1}</p></article></div><div class=sidebar><p>{2}</p></div></div>",
+    "<div class='site with-sidebar'><main><h1>{0}</h1><p>{1}</p></main></div>",
+    "<div class='post widget'><article><p>{0}</p></article></div><div class='post widget'><article><p>{1}</p></article></div>",
+    "<div class=content-sidebar><article><h1>{0}</h1><p>{1}</p></article><div id=comments><article class=comment-body><p>{2}</p></article></div></div>",
+    "<article><h1>{0}</h1><p>{1}</p><div class=related><article><p>{2}</p></article></div></article>",
+    "<article><h1>{0}</h1><p>{1}</p></article><article class=comment><p>{2}</p></article><aside><article><p>{2}</p></article></aside>",
+])
+def test_class_names_hide_no_article(tree, page):
+    """Layout classes and headlines leave an article whole; comments and teasers that are articles stay out."""
+    texts = ("The bridge at the ford", "The old bridge was built by monks a long time ago.", "I walked over that bridge with my dog last summer.")
+    assert main_text(f"<body>{page.format(*texts)}</body>", tree) == "\n".join(texts[:2])
+
+
 def test_benchmark_items_are_found_wherever_they_stand(spark):
     words = random.Random(4)
     vocabulary = [f"w{k}" for k in range(400)]

@@ -37,17 +37,37 @@ _FURNITURE_WORDS = re.compile(
 _BODY_TAGS = frozenset(("article", "main"))
 #: Elements whose class tells of the page's layout ("with-sidebar"), not of their own content.
 _LAYOUT_TAGS = frozenset(("html", "body", "main"))
+#: An article's class tells of its layout too ("comments-open"), unless it says that the article is a comment.
+_COMMENT = re.compile(r"(?i)(?:^|[\s_-])(?:comment|reply)(?:$|[\s_-])")
+_HEADER = re.compile("(?i)header")
 FEATURES = (
     "words", "link_density", "words_before", "link_density_before", "words_after", "link_density_after", "in_furniture", "in_body",
 )
 
 
+@dataclass
+class Element:
+    """An element that sets what the blocks in it are."""
+
+    tag: str
+    parent: Element | None = None
+    #: Whether its tag, and whether its names, make it furniture.
+    by_tag: bool = False
+    by_name: bool = False
+    names: str = ""
+    #: Whether an article began before it.
+    late: bool = False
+    body: bool = False
+    furniture: bool = False
+
+
 @dataclass
 class Block:
     """A run of text between block-level tags."""
 
     furniture: bool
     body: bool
+    place: Element | None = None
     pieces: list[str] = field(default_factory=list)
     linked: list[str] = field(default_factory=list)
     text: str = ""
@@ -59,10 +79,12 @@ def text_blocks(html: str | None) -> list[Block]:
     """The page's text blocks in order, with character references decoded and white space made single spaces."""
     html = html or ""
     blocks: list[Block] = []
-    # Open elements that set what a block is, with how many furniture and body elements are open.
-    stack: list[tuple[str, int, int]] = []
-    furniture = body = links = at = 0
-    block = Block(False, False)
+    page = Element("")
+    elements, stack = [page], [page]  # all that set what a block is, and the open ones
+    spared: set[str] = set()
+    late = False
+    links = at = 0
+    block = Block(False, False, page)
 
     def add(text: str) -> None:
         if text:
@@ -83,26 +105,35 @@ def text_blocks(html: str | None) -> list[Block]:
                 links = 0 if m[2] else 1
             continue
         blocks.append(block)
-        if not m[2] and tag == "p" and stack and stack[-1][0] == "p":  # a paragraph ends where the next one begins
+        if not m[2] and tag == "p" and stack[-1].tag == "p":  # a paragraph ends where the next one begins
             stack.pop()
         if m[2]:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == tag:
+            for depth in range(len(stack) - 1, 0, -1):
+                if stack[depth].tag == tag:
                     del stack[depth:]
                     break
         elif tag not in _EMPTY and not m[4].endswith("/"):
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(m[4])) if m[4] and tag not in _LAYOUT_TAGS else ""
+            around = stack[-1]
             # The header of an article is its headline, not the page's header.
-            is_furniture = (tag in _FURNITURE_TAGS and not (tag == "header" and body)) or bool(names and _FURNITURE_WORDS.search(names))
-            if tag in _BODY_TAGS or is_furniture or tag in ("div", "section", "ul", "ol", "table"):
-                stack.append((tag, is_furniture, tag in _BODY_TAGS))
-        furniture, body = sum(s[1] for s in stack), sum(s[2] for s in stack)
-        block = Block(bool(furniture), bool(body))
+            headline = tag == "header" and around.body
+            by_tag = tag in _FURNITURE_TAGS and not headline
+            words = _COMMENT if tag == "article" else _FURNITURE_WORDS
+            by_name = bool(names and not headline and words.search(_HEADER.sub("", names) if around.body else names))
+            if tag in _BODY_TAGS or by_tag or by_name or tag in ("div", "section", "ul", "ol", "table"):
+                stack.append(Element(tag, around, by_tag, by_name, names, late, around.body or tag in _BODY_TAGS))
+                elements.append(stack[-1])
+            if tag in _BODY_TAGS and not by_name:
+                late |= _spare_wrappers(stack[:-1], tag, spared) and tag == "article"
+        block = Block(False, False, stack[-1])
     add(html[at:])
     blocks.append(block)
 
+    for e in elements[1:]:
+        e.furniture = e.by_tag or e.by_name or e.parent.furniture
     out = []
     for b in blocks:
+        b.furniture, b.body = b.place.furniture, b.place.body
         b.text = _SPACE.sub(" ", unescape("".join(b.pieces))).strip()
         if b.text:
             b.words = len(b.text.split(" "))
@@ -111,6 +142,23 @@ def text_blocks(html: str | None) -> list[Block]:
     return out
 
 
+def _spare_wrappers(around: list[Element], tag: str, spared: set[str]) -> bool:
+    """Let the open elements around a new article or main element not be furniture by their names; False if it is in furniture.
+
+    Articles in a named element that comes after another article, or in one, are comments or teasers, and it stays
+    furniture, unless an element with the same names was spared before.
+    """
+    for e in reversed(around):
+        if e.by_tag:
+            return False
+        if e.by_name:
+            if e.tag == "article" or (tag == "article" and e.late and e.names not in spared):
+                return False
+            e.by_name = False
+            spared.add(e.names)
+    return True
+
+
 def block_features(blocks: list[Block]) -> list[list[float]]:
     """FEATURES of each block; a page's first and last blocks have empty neighbours."""
     edge = Block(False, False)
