@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.components import connected_components
 from tillcast.llm.embedding_duplicates import STEPS, nearest_point, near_vectors
-from tillcast.llm.near_duplicates import near_duplicates
+from tillcast.llm.near_duplicates import SKETCH_BITS, near_duplicates
 from tillcast.llm.quality import judge_quality, site_rates, train_classifier
 from tillcast.llm.sharding import assign_shards, lookup_table
+from tillcast.llm.shingles import shingle_set
 from tillcast.llm.url_rules import judge_urls, page_aliases
 
 
@@ -65,6 +66,37 @@ def test_near_duplicates_equal_brute_force(spark, size):
     assert all(r.n_shingles == len(sets[r.doc_id]) and r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_short_texts_at_the_limit_are_found(spark):
+    """Pairs that share 8 of 10 words."""
+    docs = []
+    for k in range(4000):
+        same = [f"w{k}x{i}" for i in range(8)]
+        docs += [(2 * k, " ".join([*same, f"a{k}"])), (2 * k + 1, " ".join([*same, f"b{k}"]))]
+    found = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"), shingle_words=1)
+    assert found.where("not kept").count() >= 3998  # the bands miss 6 in 100,000
+
+
+def test_links_behind_a_misleading_sketch_are_found(spark):
+    """Groups of four texts with equal sketches, of which some pairs are similar enough and others are not."""
+    docs = []
+    for k in range(10):
+        smallest, same, unseen, i = {}, [], [], 0
+        while len(unseen) < 160:
+            i += 1
+            word = f"w{k}x{i}"
+            value = int(shingle_set(word, 1)[0])
+            place = value // (2**64 // SKETCH_BITS)
+            if len(same) < 500:
+                same.append(word)
+                smallest[place] = min(value, smallest.get(place, value))
+            elif value > smallest.get(place, value):
+                unseen.append(word)
+        one, other = unseen[:80], unseen[80:]
+        docs += [(4 * k + n, " ".join(same + extra)) for n, extra in enumerate((one, other, one[:50], other[:50]))]
+    found = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"), shingle_words=1).collect()
+    assert {r.doc_id: r.component_id for r in found} == {k: k // 4 * 4 for k in range(40)}
+
+
 def test_near_duplicates_of_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a b c"), (3, "a b c"), (3, "a b c"), (7, None)], "doc_id long, text string")
     got = sorted(near_duplicates(docs).collect(), key=str)

@@ -24,8 +24,8 @@ from tillcast.session import cut_lineage
 SKETCH_BITS = 2048
 #: Rows of a bucket that one task compares with as many others.
 CHUNK = 512
-#: Standard errors by which an estimate may miss.
-MARGIN = 4.5
+#: Standard errors by which an estimate may miss, and collisions of hashes besides, which count most in small sets.
+MARGIN, COLLISIONS = 4.5, 3
 
 
 def near_duplicates(
@@ -63,15 +63,16 @@ def near_duplicates(
     links = cut_lineage(_confirmed(likely, sets, percent))
     joined = cut_lineage(connected_components(links))
 
-    # Then every pair of a bucket that is still apart.
-    labelled = cut_lineage(
-        members.join(joined, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
-    )
-    mixed = cut_lineage(
-        labelled.groupBy("key").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high").select("key")
-    )
-    rest = _compare(labelled.join(mixed, "key"), sketches, percent, every_pair=True).select("a", "b").distinct()
-    found = connected_components(links.union(_confirmed(rest, sets, percent)))
+    # Then every pair of a bucket that is still apart, or one sure link for all pairs between two components.
+    rest = cut_lineage(_links_apart(members, joined, sketches, percent))
+    more = cut_lineage(_confirmed(rest.select("a", "b").distinct(), sets, percent))
+    links = links.union(more)
+    refuted = cut_lineage(rest.where("stands_in is not null").join(more, ["a", "b"], "left_anti").select(F.col("stands_in").alias("key")).distinct())
+    if not refuted.isEmpty():  # the pairs that such a link stood for are still to be compared
+        joined = cut_lineage(connected_components(links))
+        rest = _links_apart(members.join(refuted, "key"), joined, sketches, percent, stand_ins=False)
+        links = links.union(_confirmed(rest.select("a", "b").distinct(), sets, percent))
+    found = connected_components(links)
 
     groups = cut_lineage(classes.join(found.withColumnRenamed("id", "first_id"), "first_id", "left"))
     out = signed.select("id", *same).join(groups, same, "left")
@@ -82,6 +83,20 @@ def near_duplicates(
     )
 
 
+def _links_apart(members: DataFrame, joined: DataFrame, sketches: DataFrame, percent: int, stand_ins: bool = True) -> DataFrame:
+    """Likely links (a, b, stands_in) between members of a bucket that are not in one component of `joined`.
+
+    `stands_in` is the bucket in which a link stands for all pairs between two components; null for other links.
+    """
+    labelled = cut_lineage(
+        members.join(joined, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
+    )
+    mixed = cut_lineage(
+        labelled.groupBy("key").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high").select("key")
+    )
+    return _compare(labelled.join(mixed, "key"), sketches, percent, every_pair=True, stand_ins=stand_ins).select("a", "b", "stands_in")
+
+
 def _signatures(batches: Iterator[pa.RecordBatch], size: int, bands: int, rows: int) -> Iterator[pa.RecordBatch]:
     factors = np.random.Generator(np.random.PCG64(1)).integers(0, 2**63, bands * rows, np.uint64) * np.uint64(2) + np.uint64(1)
     steps = np.arange(1, bands + 1, dtype=np.uint64) << np.uint64(40)
@@ -114,7 +129,7 @@ def odd_sketch(found: np.ndarray) -> bytes:
 
 
 def estimates(sketches: np.ndarray, sizes: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Estimated similarities of all pairs of sketches, and their standard errors near `similarity`.
+    """Estimated similarities of all pairs of sketches, and how far they may miss near `similarity`.
 
     `sketches` has a row of 64-bit words for each set; `sizes` has the sets' sizes.
     """
@@ -133,11 +148,12 @@ def estimates(sketches: np.ndarray, sizes: np.ndarray, similarity: float) -> tup
     sampled = n * -np.expm1(-union / n)
     away = 2 * (1 - similarity) * sampled
     noise = np.maximum(n * np.expm1(4 * away / n) / 4 - away, 0) / (4 * sampled**2)
-    return guess, np.sqrt(similarity * (1 - similarity) * np.maximum(1 / sampled - 1 / union, 0) + noise)
+    error = np.sqrt(similarity * (1 - similarity) * np.maximum(1 / sampled - 1 / union, 0) + noise)
+    return guess, MARGIN * error + COLLISIONS / union
 
 
-def _compare(members: DataFrame, sketches: DataFrame, percent: int, every_pair: bool) -> DataFrame:
-    """Likely links (a, b, n, estimate) between the members (key, id, n, component_id) of each bucket.
+def _compare(members: DataFrame, sketches: DataFrame, percent: int, every_pair: bool, stand_ins: bool = False) -> DataFrame:
+    """Likely links (a, b, n, estimate, stands_in) between the members (key, id, n, component_id) of each bucket.
 
     Large buckets are dealt out in chunks, every chunk meeting every other in a task of its own.
     """
@@ -151,11 +167,11 @@ def _compare(members: DataFrame, sketches: DataFrame, percent: int, every_pair:
     )
     keys = ["key", "low", "high"]
     return dealt.repartition(*keys).sortWithinPartitions(*keys, "id").mapInArrow(
-        lambda b: _candidates(b, keys, percent / 100, every_pair), "a long, b long, n long, estimate double"
+        lambda b: _candidates(b, keys, percent / 100, every_pair, stand_ins), "a long, b long, n long, estimate double, stands_in long"
     )
 
 
-def _candidates(batches, keys, similarity, every_pair) -> Iterator[pa.RecordBatch]:
+def _candidates(batches, keys, similarity, every_pair, stand_ins) -> Iterator[pa.RecordBatch]:
     for table, starts in whole_groups(batches, keys):
         names = ("id", "n_shingles", "n", "component_id", "chunk", *keys)
         ids, sizes, n, parts, chunk, key, low, high = (table[c].to_numpy() for c in names)
@@ -164,16 +180,17 @@ def _candidates(batches, keys, similarity, every_pair) -> Iterator[pa.RecordBatc
         out = []
         for i, j in zip(starts[:-1], starts[1:], strict=True):
             if j - i > 1:
-                guess, error = estimates(words[i:j], sizes[i:j].astype(np.float32), similarity)
+                guess, margin = estimates(words[i:j], sizes[i:j].astype(np.float32), similarity)
                 if low[i] != high[i]:  # pairs within a chunk are compared in its own group
-                    guess[chunk[i:j, None] == chunk[None, i:j]] = 0
+                    guess[chunk[i:j, None] == chunk[None, i:j]] = -np.inf
                 if every_pair:
-                    a, b = _pairs_apart(guess, similarity, MARGIN * error, parts[i:j], share_smaller_key(met[i:j], key[i]))
+                    a, b, sure = _pairs_apart(guess, similarity, margin, parts[i:j], share_smaller_key(met[i:j], key[i]), stand_ins)
                 else:
-                    a, b = _best_links(guess, similarity, MARGIN * error)
-                out.append((ids[i:j][a], ids[i:j][b], n[i:j][a], guess[a, b].astype(float)))
+                    (a, b), sure = _best_links(guess, similarity, margin), 0
+                out.append((ids[i:j][a], ids[i:j][b], n[i:j][a], guess[a, b].astype(float), np.full(len(a), key[i]), np.arange(len(a)) >= sure))
         if out:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out, strict=True)], ["a", "b", "n", "estimate"])
+            *columns, stands_in, alone = (np.concatenate(c) for c in zip(*out, strict=True))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(stands_in, mask=alone)], ["a", "b", "n", "estimate", "stands_in"])
 
 
 def _best_links(guess, similarity, margin):
@@ -191,14 +208,14 @@ def _best_links(guess, similarity, margin):
     return tuple(np.array(links, int).reshape(-1, 2).T)
 
 
-def _pairs_apart(guess, similarity, margin, parts, elsewhere):
-    """All pairs that may be similar and lie in different components.
+def _pairs_apart(guess, similarity, margin, parts, elsewhere, stand_ins):
+    """All pairs that may be similar and lie in different components, and how many of the first ones stand for others.
 
-    Where two components surely have a link, that link stands for all pairs between them. Pairs that are compared
-    `elsewhere` are left out.
+    With `stand_ins`, where two components surely have a link, that link stands for all pairs between them. Pairs that
+    are compared `elsewhere` are left out.
     """
     apart = np.triu(parts[:, None] != parts[None, :], 1)
-    a, b = np.nonzero(apart & (guess >= similarity + margin))
+    a, b = np.nonzero(apart & (guess >= similarity + margin) & stand_ins)
     root = {p: p for p in parts.tolist()}
 
     def find(x):
@@ -214,7 +231,7 @@ def _pairs_apart(guess, similarity, margin, parts, elsewhere):
             sure.append((i, j))
     parts = np.array([find(p) for p in parts.tolist()])
     open_ = np.argwhere(apart & ~elsewhere & (parts[:, None] != parts[None, :]) & (guess >= similarity - margin))
-    return tuple(np.concatenate((np.array(sure, int).reshape(-1, 2), open_)).T)
+    return *np.concatenate((np.array(sure, int).reshape(-1, 2), open_)).T, len(sure)
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
