@@ -11,7 +11,7 @@ from tillcast.llm.packing import pack_documents
 from tillcast.llm.personal_data import redact_personal_data
 from tillcast.llm.quality import judge_quality, train_classifier
 from tillcast.llm.queries import GOOD, read
-from tillcast.session import fresh_path
+from tillcast.session import cut_lineage, fresh_path
 
 #: Rows and bytes handed to Python at once: documents can be long, and a task holds several copies of a batch.
 BATCH_ROWS, BATCH_BYTES = 2_000, 8 << 20
@@ -23,25 +23,37 @@ def bound_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """Give each row a number of its own, as document ids may be missing or repeated; rows that were written with one keep it."""
+    return docs if "row_id" in docs.columns else cut_lineage(docs.withColumn("row_id", F.monotonically_increasing_id()))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects, and number the rows for the stages that compare them."""
     bound_batches(spark)
     model = train_classifier(docs, read(spark, data_dir, "labels"), "doc_id", "text", GOOD)
-    return judge_quality(docs, model).where("accepted").select(docs.columns)
+    return judge_quality(docs, model).where("accepted").select(*docs.columns, F.monotonically_increasing_id().alias("row_id"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
+    """Keep the row with the smallest document id of each group of near-duplicates."""
     bound_batches(spark)
-    extra = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_ids(docs)
+    found = near_duplicates(rows, "row_id")
+    groups = found.where("not kept").select("component_id").distinct()
+    members = cut_lineage(found.join(groups, "component_id").join(rows.select("row_id", "doc_id"), "row_id").select("component_id", "row_id", "doc_id"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")
+    first = members.groupBy("component_id").agg(F.min_by("row_id", order).alias("first_id"))
+    extra = members.join(first, "component_id").where("row_id <> first_id").select("row_id")
+    return rows.join(extra, "row_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain benchmark items."""
     bound_batches(spark)
-    leaks = benchmark_matches(docs, read(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_ids(docs)
+    leaks = benchmark_matches(rows, read(spark, data_dir, "benchmark"), "row_id").select("row_id").distinct()
+    return rows.join(leaks, "row_id", "left_anti").select([c for c in docs.columns if c != "row_id"])
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_benchmark_leaks, keep_one_of_each
 from tillcast.llm.components import connected_components
 from tillcast.llm.embedding_duplicates import STEPS, nearest_point, near_vectors
 from tillcast.llm.near_duplicates import SKETCH_BITS, near_duplicates
@@ -105,6 +106,17 @@ def test_near_duplicates_of_odd_rows(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_stages_judge_rows_with_odd_ids_by_their_own_texts(spark, scratch_dir):
+    leak, copy = (" ".join(f"{c}{k}" for k in range(30)) for c in "lc")
+    rows = [(1, copy), (2, copy), (2, "a clean text"), (None, copy), (4, "twice the same"), (4, "twice the same"), (5, leak), (5, "another clean text"), (None, leak + " end"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    single = keep_one_of_each(spark, docs, scratch_dir)
+    assert Counter(map(tuple, single.collect())) == Counter([(1, copy), (2, "a clean text"), (4, "twice the same"), (5, leak), (5, "another clean text"), (None, None)])
+    clean = drop_benchmark_leaks(spark, docs, scratch_dir)
+    assert Counter(map(tuple, clean.collect())) == Counter(r for r in rows if leak not in (r[1] or ""))
+
+
 def test_nearest_lattice_points():
     points = np.random.default_rng(1).normal(size=(500, 8)) * 3
     nearest = nearest_point(points)
