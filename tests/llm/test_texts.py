@@ -80,6 +80,10 @@ def test_plain_personal_data_equals_the_simple_patterns():
 @pytest.mark.parametrize(("text", "kind", "source"), [
     ("mail jo.doe (at) exam-ple (dot) com now", "email", "jo.doe (at) exam-ple (dot) com"),
     ("jane dot roe at mail dot example dot org", "email", "jane dot roe at mail dot example dot org"),
+    ("write to jane.roe at example.com today", "email", "jane.roe at example.com"),
+    ("j_roe at mail.example.com", "email", "j_roe at mail.example.com"),
+    ("or Roe42  AT example.com", "email", "Roe42  AT example.com"),
+    ("jane dot roe at example.com", "email", "jane dot roe at example.com"),
     ("ask jоe@example.com", "email", "jоe@example.com"),
     ("ｊｏｅ＠example.com", "email", "ｊｏｅ＠example.com"),
     ("j​o​e@example.com", "email", "j​o​e@example.com"),
@@ -92,7 +96,7 @@ def test_disguised_personal_data_is_found_at_its_source(text, kind, source):
 
 
 def test_ordinary_words_are_no_personal_data():
-    for text in ("look at example.com", "one two three four people at the dot", "un deux trois quatre", "1.2.3 and 300.1.1.1", "a@b", None, ""):
+    for text in ("look at example.com", "version 2.0 at example.com, e.g. at example.org", "one two three four people at the dot", "un deux trois quatre", "1.2.3 and 300.1.1.1", "a@b", None, ""):
         assert personal_spans(text) == []
     assert personal_spans("a" * 200_000 + " x@y.zz " + "1" * 200_000)[0][0] == "email"
 

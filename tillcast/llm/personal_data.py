@@ -48,8 +48,13 @@ _BRACKETED = re.compile(r"[(\[{] *(?:at|@|dot|\.)")
 _SPELLED_PART = re.compile(rf"(?i)({_WORD})|([0-9])|(plus)|(dot)|([ -]+)")
 _ADDRESS = re.compile(
     rf"(?i)(?<=[A-Za-z0-9])(?:[ ]*[(\[{{][ ]*(?:at|@)[ ]*[)\]}}][ ]*(?={_PART}(?:\.|{_DOT_WORD}){_PART})"
-    rf"|[ ]+at[ ]+(?={_PART}(?:{_DOT_WORD}){_PART})|@(?={_PART}(?:{_DOT_WORD}){_PART}))"
+    rf"|[ ]+at[ ]+(?={_PART}(?:{_DOT_WORD}){_PART})|(?P<bare>[ ]+at[ ]+)(?={_PART}\.{_PART})|@(?={_PART}(?:{_DOT_WORD}){_PART}))"
 )
+#: A bare "at" before a plain domain joins an address only after a word like these, so that "look at example.com" is none.
+_LOCAL_NAME = re.compile(
+    rf"(?i)(?:(?<![A-Za-z0-9._%+-])(?=[0-9._%+-]*[A-Z])(?=[A-Z%+-]*[0-9._])[A-Z0-9._%+-]+|[A-Z0-9](?:{_DOT_WORD})[A-Z0-9_%+-]+)\Z"
+)
+_BARE_AT = re.compile(r" at +[a-z0-9-]+\.[a-z0-9-]")
 _NEXT_PART = re.compile(rf"(?i)({_PART})(\.|{_DOT_WORD})(?={_PART})")
 
 
@@ -128,7 +133,7 @@ def _signs(text: str) -> Iterator[tuple[int, int, str]]:
     """`at` and `dot` become signs where they join the parts of an address."""
     done = 0
     for m in _ADDRESS.finditer(text):
-        if m.start() < done:
+        if m.start() < done or (m["bare"] and not _LOCAL_NAME.search(text[max(done, m.start() - 80) : m.start()])):
             continue
         # Dots in the local part, from right to left.
         begin, dots = m.start(), []
@@ -153,7 +158,7 @@ def _may_have_digits(text: str) -> bool:
 
 def _may_have_signs(text: str) -> bool:
     text = text.lower()
-    return " dot " in text or _BRACKETED.search(text) is not None
+    return " dot " in text or _BRACKETED.search(text) is not None or _BARE_AT.search(text) is not None
 
 
 #: Cheap tests of a text, each with the rewriting that it calls for.
