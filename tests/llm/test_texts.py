@@ -44,6 +44,8 @@ def test_packing_is_an_exact_cut_into_powers_of_two(spark, scratch_dir):
             assert [r.start for r in own] == np.cumsum([0, *(r.length for r in own)])[:-1].tolist()
             assert {r.doc_tokens for r in own} == {len(whole) // 4}
     assert [r.length for r in rows if r.doc_id == 1] == [1, 1]  # a repeated row is packed again
+    lengths = [r.length for r in pack_documents(docs.coalesce(1), max_length=256).collect()]
+    assert lengths == sorted(r.length for r in rows)  # equal lengths stand together
     write_buckets(pieces, f"{scratch_dir}/packed")
     assert spark.read.parquet(f"{scratch_dir}/packed/bucket=256").where("length <> 256").isEmpty()
     assert pack_documents(docs.limit(0)).count() == 0

@@ -24,8 +24,8 @@ def pack_documents(
     Each piece is a training sequence of its own: none crosses documents, and none needs padding. Returns one row
     per piece: (id_col, start, length, doc_tokens, sequence_id, offset, tokens). `tokens` holds the piece's ids as
     little-endian unsigned 32-bit numbers, and `start` counts the document's ids before it. Every document ends
-    with `end_id`, so an empty or null text gives one piece of one id. A batch takes rows of one `length`;
-    `write_buckets` stores them so. Repeated rows are packed again. Other columns are not read.
+    with `end_id`, so an empty or null text gives one piece of one id. A batch takes rows of one `length`:
+    each partition holds them together, and `write_buckets` stores them in folders. Repeated rows are packed again. Other columns are not read.
 
     `max_length` must be a power of two. `tokenizer_dir` holds the vocabulary file on every executor; it defaults
     to the environment variable TOKENIZER_DIR.
@@ -40,7 +40,7 @@ def pack_documents(
     return pieces.select(
         F.col("id").alias(id_col), "start", "length", "doc_tokens",
         F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset"), "tokens",
-    )
+    ).sortWithinPartitions("length")
 
 
 def write_buckets(pieces: DataFrame, path: str) -> None:
