@@ -14,7 +14,10 @@ from tillcast.llm.packing import pack_documents
 from tillcast.llm.personal_data import KINDS, find_personal_data
 from tillcast.llm.quality import judge_quality, train_classifier
 from tillcast.llm.sharding import assign_shards
+from tillcast.llm.token_alignment import align_tokens
 from tillcast.llm.url_rules import judge_urls, page_aliases
+from tillcast.llm.warc import archive_pages, page_id, read_archives
+from tillcast.llm.whitening import whiten
 
 #: What good documents have in the label table.
 GOOD = (("quality", 1), ("toxic", 0))
@@ -90,3 +93,24 @@ def conversation_windows(turns: DataFrame) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of at least 0.95."""
     return near_vectors(read(spark, data_dir, "embeddings"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two vocabularies cut every document, and how usual the links between their tokens are in the corpus."""
+    return align_tokens(read(spark, data_dir, "documents")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256")
+    )
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight strongest components of every embedding, whitened; a deviation too large for a long is null."""
+    return whiten(read(spark, data_dir, "embeddings")).withColumn("deviation", F.expr("try_cast(deviation as long)"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives, read these back, and say what each page's record holds."""
+    records = read_archives(archive_pages(read(spark, data_dir, "pages")))
+    sound = F.when(F.col("problem").isNull(), page_id("record_id")).otherwise(F.raise_error(F.col("problem")).cast("long"))
+    return records.select(
+        sound.alias("page_id"), "payload_bytes", "payload_digest", "record_type", page_id("refers_to").alias("refers_to")
+    )

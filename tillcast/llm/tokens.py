@@ -43,6 +43,11 @@ def _loaded(folder: str) -> tuple[tiktoken.Encoding, _Words]:
     return encoding, _Words(encoding)
 
 
+def byte_encoding(folder: str) -> tiktoken.Encoding:
+    """The byte-level vocabulary of a folder of tokenizer files."""
+    return _loaded(folder)[0]
+
+
 def token_ids(text: str | None, folder: str) -> np.ndarray:
     """The ids of a text as unsigned 32-bit numbers; a null text has none.
 
