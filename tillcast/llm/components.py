@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillcast.session import cut_lineage
 
+#: Nodes that one task connects in memory.
 _BLOCK = 1_000_000
 #: Edges of a written partition, so that a small graph doesn't take hundreds of files a round.
 _EDGES = 200_000
@@ -21,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns (id, component_id), one row per node that has an edge to another node; edges with a null end and
     loops are ignored. Each round hangs every node under the smallest neighbour of its neighbours (large-star),
     then every smaller neighbour under the smallest one (small-star), until all components are stars. That takes
-    a logarithmic number of rounds. Minima are pre-aggregated and joined back from a written table, so that Spark
+    a logarithmic number of rounds; a graph of up to half a million edges needs none. Minima are pre-aggregated and joined back from a written table, so that Spark
     can split the rows of a node that has very many edges.
     """
     edges = cut_lineage(edges.where("a <> b").select("a", "b").mapInArrow(_local_stars, "u long, v long").distinct())
@@ -31,6 +32,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return cut_lineage(rows.coalesce(1 + state[0] // _EDGES))
 
     edges = edges.coalesce(1 + state[0] // _EDGES)
+    if 2 * state[0] <= _BLOCK:  # few enough for one block, which leaves finished stars
+        edges, state = cut_lineage(edges.coalesce(1).mapInArrow(_local_stars, "u long, v long")), (0,)
     while state[0]:
         both = edges.union(edges.select("v", "u"))
         low = written(both.groupBy("u").agg(F.least("u", F.min("v")).alias("low")))

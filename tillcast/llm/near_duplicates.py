@@ -155,14 +155,18 @@ def estimates(sketches: np.ndarray, sizes: np.ndarray, similarity: float) -> tup
 def _compare(members: DataFrame, sketches: DataFrame, percent: int, every_pair: bool, stand_ins: bool = False) -> DataFrame:
     """Likely links (a, b, n, estimate, stands_in) between the members (key, id, n, component_id) of each bucket.
 
-    Large buckets are dealt out in chunks, every chunk meeting every other in a task of its own.
+    Large buckets are dealt out in chunks, every chunk meeting every other in a task of its own. Where one link for
+    each text is enough, a chunk meets only itself and the first one, so that the work grows with the bucket.
     """
     chunks = F.ceil(F.col("n") / CHUNK)
+    met = F.sequence(F.lit(0).cast("long"), chunks - 1)
+    if not every_pair:
+        met = F.when(F.col("chunk") == 0, met).otherwise(F.array(F.lit(0).cast("long"), "chunk"))
     columns = ["chunk", "id", "n", "component_id", "n_shingles", "sketch", *(["keys"] if every_pair else [])]
     dealt = (
         members.join(sketches, "id")
         .withColumn("chunk", F.pmod(F.xxhash64("id"), chunks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)))
+        .withColumn("other", F.explode(met))
         .select("key", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"), *columns)
     )
     keys = ["key", "low", "high"]
@@ -179,7 +183,7 @@ def _candidates(batches, keys, similarity, every_pair, stand_ins) -> Iterator[pa
         met = table["keys"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1) if every_pair else None
         out = []
         for i, j in zip(starts[:-1], starts[1:], strict=True):
-            if j - i > 1:
+            if j - i > 1 and (not every_pair or np.any(parts[i:j] != parts[i])):
                 guess, margin = estimates(words[i:j], sizes[i:j].astype(np.float32), similarity)
                 if low[i] != high[i]:  # pairs within a chunk are compared in its own group
                     guess[chunk[i:j, None] == chunk[None, i:j]] = -np.inf
