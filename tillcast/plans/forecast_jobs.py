@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast import schema as S
@@ -157,3 +157,36 @@ def baseline_label_window(spark: SparkSession, data_dir: str, horizon: int = S.H
         pos = pos.where(F.col("sale_date") < F.lit(last + dt.timedelta(days=1)).cast("timestamp_ntz"))
     daily = daily_rollup(sales_lines(pos)).select(*S.KEYS, "ds", "units")
     return M.label_window_sums(daily, fc.select("run_id", *S.KEYS, "ds", "yhat"), horizon)
+
+
+#: Values that an error sketch keeps a level; ranks are then off by about 0.3 %.
+SKETCH_SIZE = 1000
+
+
+def forecast_bounds(spark: SparkSession, data_dir: str, low: float = 0.1, high: float = 0.9) -> DataFrame:
+    """Bounds for every stored forecast from the model's own errors on earlier days, on forecasts of similar size.
+
+    Size classes double: below 2 units, 2 to 4, 4 to 8 and so on. A day's errors become one quantile sketch for each
+    model and class, and a forecast's past is the merger of all earlier days' sketches, so that neither forecasts nor
+    errors are sorted or gathered. ``n_past`` counts the errors; without any, the bounds are NULL.
+    """
+    forecasts = M.usable_forecasts(forecast_rows(read_forecasts(spark, data_dir)))
+    # Binary digits of the whole units tell the class exactly, unlike a logarithm.
+    size_class = F.length(F.bin(F.greatest(F.floor(F.least(F.abs("yhat"), F.lit(1e18))), F.lit(1))))
+    errors = _pairs(spark, data_dir).select("model", size_class.alias("size_class"), "ds", (F.col("y") - F.col("yhat")).alias("error"))
+    forecasts = forecasts.withColumn("size_class", size_class)
+    group = ["model", "size_class"]
+    by_day = errors.groupBy(*group, "ds").agg(F.count("*").alias("n"), F.kll_sketch_agg_double("error", F.lit(SKETCH_SIZE)).alias("errors"))
+    # One row for each model, class and forecast day: bounded by the calendar.
+    earlier = Window.partitionBy(*group).orderBy(F.unix_date("ds")).rangeBetween(Window.unboundedPreceding, -1)
+    past = forecasts.select(*group, "ds").distinct().join(by_day, [*group, "ds"], "left").select(
+        *group, "ds", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_past"), F.kll_merge_agg_double("errors").over(earlier).alias("errors")
+    )
+
+    def error(rank: float) -> Column:
+        return F.when(F.col("n_past") > 0, F.kll_sketch_get_quantile_double("errors", F.lit(rank)))
+
+    past = past.select(*group, "ds", "n_past", error(low).alias("low"), error(high).alias("high"))
+    return forecasts.join(past, [*group, "ds"]).select(
+        "run_id", "model", *S.KEYS, "ds", "yhat", "n_past", (F.col("yhat") + F.col("low")).alias("lower"), (F.col("yhat") + F.col("high")).alias("upper")
+    )
