@@ -86,6 +86,8 @@ def test_plain_personal_data_equals_the_simple_patterns():
     ("j_roe at mail.example.com", "email", "j_roe at mail.example.com"),
     ("or Roe42  AT example.com", "email", "Roe42  AT example.com"),
     ("jane dot roe at example.com", "email", "jane dot roe at example.com"),
+    (f"jane dot {'x' * 90} at example dot com", "email", f"jane dot {'x' * 90} at example dot com"),
+    (f"a{'x' * 90}.b at example.com", "email", f"a{'x' * 90}.b at example.com"),
     ("ask jоe@example.com", "email", "jоe@example.com"),
     ("ｊｏｅ＠example.com", "email", "ｊｏｅ＠example.com"),
     ("j​o​e@example.com", "email", "j​o​e@example.com"),

@@ -50,10 +50,9 @@ _ADDRESS = re.compile(
     rf"(?i)(?<=[A-Za-z0-9])(?:[ ]*[(\[{{][ ]*(?:at|@)[ ]*[)\]}}][ ]*(?={_PART}(?:\.|{_DOT_WORD}){_PART})"
     rf"|[ ]+at[ ]+(?={_PART}(?:{_DOT_WORD}){_PART})|(?P<bare>[ ]+at[ ]+)(?={_PART}\.{_PART})|@(?={_PART}(?:{_DOT_WORD}){_PART}))"
 )
-#: A bare "at" before a plain domain joins an address only after a word like these, so that "look at example.com" is none.
-_LOCAL_NAME = re.compile(
-    rf"(?i)(?:(?<![A-Za-z0-9._%+-])(?=[0-9._%+-]*[A-Z])(?=[A-Z%+-]*[0-9._])[A-Z0-9._%+-]+|[A-Z0-9](?:{_DOT_WORD})[A-Z0-9_%+-]+)\Z"
-)
+#: In a text read backwards: a word of a local name, and a part of one with the written-out dot before it.
+_NAME_BACK = re.compile(r"[A-Za-z0-9._%+-]+")
+_DOT_BACK = re.compile(r"(?i)([A-Za-z0-9_%+-]++)(?:[ ]+tod[ ]+|[ ]*[)\]}][ ]*(?:tod|\.)[ ]*[(\[{][ ]*)(?=[A-Za-z0-9])")
 _BARE_AT = re.compile(r" at +[a-z0-9-]+\.[a-z0-9-]")
 _NEXT_PART = re.compile(rf"(?i)({_PART})(\.|{_DOT_WORD})(?={_PART})")
 
@@ -129,19 +128,24 @@ def _digits(text: str) -> Iterator[tuple[int, int, str]]:
                 yield p.start(), p.end(), DIGIT_WORDS[p[1].lower()] if p[1] else p[2] or ("+" if p[3] else "." if p[4] else "")
 
 
+def _is_local_name(back: str, at: int, end: int) -> bool:
+    """Whether a bare "at" before a plain domain joins an address: only after a word with a letter and a digit, dot or
+    underscore, or after a written-out dot, so that "look at example.com" is none."""
+    word = _NAME_BACK.match(back, at, end)
+    return bool(_DOT_BACK.match(back, at, end) or word and re.search("[A-Za-z]", word[0]) and re.search("[0-9._]", word[0]))
+
+
 def _signs(text: str) -> Iterator[tuple[int, int, str]]:
     """`at` and `dot` become signs where they join the parts of an address."""
-    done = 0
+    done, back = 0, text[::-1]
     for m in _ADDRESS.finditer(text):
-        if m.start() < done or (m["bare"] and not _LOCAL_NAME.search(text[max(done, m.start() - 80) : m.start()])):
+        if m.start() < done or (m["bare"] and not _is_local_name(back, len(text) - m.start(), len(text) - done)):
             continue
-        # Dots in the local part, from right to left.
-        begin, dots = m.start(), []
-        while before := re.search(rf"(?i)(?<=[A-Za-z0-9])(?:[ ]+dot[ ]+|[ ]*[(\[{{][ ]*(?:dot|\.)[ ]*[)\]}}][ ]*)[A-Za-z0-9_%+-]+\Z", text[max(done, begin - 80) : begin]):
-            start = max(done, begin - 80) + before.start()
-            end = start + len(re.match(rf"(?i)(?:{_DOT_WORD})", text[start:begin])[0])
-            dots.append((start, end, "."))
-            begin = start
+        # Dots in the local part, from right to left, as far as the last edit.
+        at, dots = len(text) - m.start(), []
+        while before := _DOT_BACK.match(back, at, len(text) - done):
+            at = before.end()
+            dots.append((len(text) - at, len(text) - before.end(1), "."))
         yield from reversed(dots)
         yield m.start(), m.end(), "@"
         at = m.end()

@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.session import cut_lineage
+from tillcast.session import cut_lineage, fresh_path
 
 #: Labelled documents that the classifier is fitted on at most, and words that it knows for each label.
 SAMPLE = 8_000
@@ -109,6 +109,7 @@ def text_evidence(text: Column | str, model: Weights) -> Column:
 
 def judge_quality(
     docs: DataFrame, model: Weights, text_col: str = "text", site_cols: Sequence[str] = ("source", "lang"), threshold: float = 0.5,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add the text's evidence, its site's rate, the posterior and the verdict to every row of `docs`.
 
@@ -119,18 +120,24 @@ def judge_quality(
 
     Null and empty texts are judged as texts without words, and nulls in `site_cols` are a site of their own.
     Repeated rows count each time. The new columns are quality_text, quality_site, quality and accepted; they replace
-    columns of the same names.
+    columns of the same names. `keep` names the columns of `docs` to return, by default all. If the text isn't among
+    them, the texts' evidence is stored and each text scored once; else twice, which costs less than to store them all.
     """
     if not site_cols:
         raise ValueError("at least one site column is needed")
     new = ("quality_text", "quality_site", "quality", "accepted")
-    names = [c for c in docs.columns if c not in new]
+    names = [c for c in (docs.columns if keep is None else keep) if c not in new]
     levels = [f"site_{k}" for k in range(len(site_cols))]
     # Null-safe keys, taken before columns of the new names go.
     scored = docs.withColumns({s: F.struct(F.col(c).isNull(), F.coalesce(F.col(c).cast("string"), F.lit(""))) for s, c in zip(levels, site_cols, strict=True)})
     scored = scored.withColumn("quality_text", text_evidence(text_col, model)).select(*names, *levels, "quality_text")
+    if text_col not in names:
+        scored = cut_lineage(scored)
     sites = cut_lineage(scored.groupBy(*levels).agg(F.count("*").alias("n"), F.sum("quality_text").alias("good")))
-    rates = site_rates(sites, levels)
+    # Written, so that Spark knows the rates' size: where few sites share the texts, these need not be dealt out by site.
+    path = fresh_path(docs.sparkSession, "corpus", "site-rates")
+    site_rates(sites, levels).write.parquet(path)
+    rates = docs.sparkSession.read.parquet(path)
     return _verdict(scored.join(rates, levels, "left"), names, threshold)
 
 

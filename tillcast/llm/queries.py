@@ -35,7 +35,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, by its text, its source and its language there."""
     docs = read(spark, data_dir, "documents")
     model = train_classifier(docs, read(spark, data_dir, "labels"), "doc_id", "text", GOOD)
-    return judge_quality(docs, model).select("doc_id", "source", "lang", "quality_text", "quality_site", "quality", "accepted")
+    return judge_quality(docs, model, keep=("doc_id", "source", "lang"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
