@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillcast import schema as S
@@ -34,12 +36,23 @@ def test_pass_publishes_one_version_and_fail_none(spark, sf0001, scratch_dir):
     counts = ("feature_rows", "train_rows", "holdout_rows")
     assert tuple(failed[k] for k in counts) == tuple(passed[k] for k in counts)
     assert passed["train_rows"] + passed["holdout_rows"] <= passed["feature_rows"]
-    assert passed["wmape_baseline"] is None or passed["wmape_baseline"] >= 0
     new_row = registry_versions(spark, base, registry).where(F.col("version") == top + 1).first()
     loaded, record = G.load_model(spark, new_row.artifact_uri)
     assert record["params"]["n_estimators"] == 5 and loaded is not None
 
 
+def test_baseline_error_of_a_known_drop_in_demand(spark, sf0001, scratch_dir):
+    # Made-up sales: ten units a day, but eight on the last 35 days, which no model has seen. Every held-out week
+    # sold 56 units where the baseline expects 70.
+    last = dt.datetime(2025, 12, 31)
+    rows = [(k, "S1", "K1", last - dt.timedelta(days=k), 8.0 if k < 35 else 10.0, 1.0, 0, last) for k in range(500)]
+    versions = registry_versions(spark, table_path(sf0001, "model_versions"))
+    got = run_training(spark, spark.createDataFrame(rows, S.POS_DAILY), versions, f"{scratch_dir}/run", f"{scratch_dir}/registry",
+                       params=G.TreeParams(n_estimators=2, max_depth=2))
+    assert got["wmape_baseline"] == pytest.approx(14 / 56, abs=0.01)
+    assert got["holdout_rows"] == 28
+
+
 def test_parquet_export_laws(spark, sf0001, scratch_dir):
     dest = f"{scratch_dir}/export"
     first = SJ.parquet_export(spark, sf0001, dest=dest).first().rows_written
@@ -58,8 +71,6 @@ def test_sql_materialize_replaces_contents(spark, sf0001):
 
 
 def test_schema_check_rejects_retyped_column(spark, scratch_dir):
-    import pytest
-
     path = os.path.join(scratch_dir, "pos_daily.parquet")
     # Made-up sales table with a units column of the wrong type.
     spark.createDataFrame([(1, "S", "K", "2024-01-01 00:00:00", "2", 1.0, 0, "2024-01-01 00:00:00")],

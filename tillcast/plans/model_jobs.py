@@ -63,10 +63,14 @@ def sales_model(spark: SparkSession, data_dir: str, params: G.TreeParams = G.Tre
     return G.trained_model(spark, train, repr((files, str(as_of), horizon, holdout_days)), params, refit=refit)
 
 
+class NothingToTrainOn(ValueError):
+    """There are no labelled rows."""
+
+
 def checked(tf: TrainingFrame) -> TrainingFrame:
     """The frame itself; ``ValueError`` when no model can be trained on it."""
     if tf.cutoff is None:
-        raise ValueError("no labelled rows to train on: the sales up to the end date are too short")
+        raise NothingToTrainOn("no labelled rows to train on: the sales up to the end date are too short")
     assert_valid(tf.frame)
     return tf
 
@@ -123,9 +127,15 @@ def model_roundtrip(spark: SparkSession, data_dir: str, as_of: str = AS_OF, hori
 
 def batch_score(spark: SparkSession, data_dir: str, as_of: str = AS_OF, horizon: int = S.HORIZON_DAYS,
                 holdout_days: int = S.HOLDOUT_DAYS) -> DataFrame:
-    """Predict every feature-table row with the trained model."""
-    model, _ = sales_model(spark, data_dir, as_of=as_of, horizon=horizon, holdout_days=holdout_days)
-    return G.score(model, _features(spark, data_dir, as_of), KEY_COLS)
+    """Predict every feature-table row with the trained model; without feature rows, there are no predictions."""
+    features = _features(spark, data_dir, as_of)
+    try:
+        model, _ = sales_model(spark, data_dir, as_of=as_of, horizon=horizon, holdout_days=holdout_days)
+    except NothingToTrainOn:
+        if features.isEmpty():
+            return features.select(*KEY_COLS, F.lit(None).cast("double").alias("yhat"))
+        raise
+    return G.score(model, features, KEY_COLS)
 
 
 def fit_baseline_through(features: DataFrame, cutoff: dt.date, last: dt.date,
