@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillcast import schema as S
 from tillcast.functions.calendar import calendar_columns, holiday_calendar, sunday_week
 from tillcast.operators import rollup, series
+from tillcast.operators.known_then import features_known_then
 from tillcast.operators.split import (
     drop_unlabelled as drop_unlabelled_rows,
     split_column,
@@ -299,3 +300,11 @@ def min_history_filter(spark: SparkSession, data_dir: str, min_history: int = S.
 def future_dates(spark: SparkSession, data_dir: str, horizon: int = S.HORIZON_DAYS, as_of: str = AS_OF) -> DataFrame:
     """The ``horizon`` days after each feature-table series' last date."""
     return series.future_dates(_features(spark, data_dir, as_of).select(*S.KEYS, "ds"), horizon)
+
+
+def features_as_known(spark: SparkSession, data_dir: str, as_of: str = AS_OF, lookback_days: int = S.LOOKBACK_DAYS) -> DataFrame:
+    """The feature table as a live forecast would have seen it: each row from the lines that arrived by the day after it.
+
+    Training on these rows keeps lines that came late from telling a model what nobody knew yet.
+    """
+    return features_known_then(read_pos_daily(spark, data_dir), as_of, lookback_days)

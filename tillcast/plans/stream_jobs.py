@@ -9,6 +9,7 @@ input adds nothing, and new files in the input are processed once.
 from __future__ import annotations
 
 import hashlib
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,9 +18,12 @@ from tillcast.plans.sales_jobs import AS_OF
 from tillcast.plans.serving_jobs import served_model
 from tillcast.session import path_exists, workspace
 from tillcast.sources.tables import check_schema, input_files, table_path
+from tillcast.streaming import ingest as SI
 from tillcast.streaming import rollup as SR
 from tillcast.streaming import scoring as SS
 
+log = logging.getLogger("tillcast")
+
 
 def _tag(*parts: str) -> str:
     return hashlib.sha256("|".join(parts).encode()).hexdigest()[:16]
@@ -67,3 +71,19 @@ def stream_daily_rollup(spark: SparkSession, data_dir: str, late_days: int = SR.
     query = SR.start_rollup(lines, f"{root}/daily", f"{root}/checkpoint", late_days)
     query.awaitTermination()
     return SR.current_daily(spark, f"{root}/daily")
+
+
+def stream_sales_ingest(spark: SparkSession, data_dir: str, late_days: int = SI.LATE_DAYS, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Take in till lines as they arrive and return each line once, as it first came.
+
+    Lines over ``late_days`` days late go to a table of their own. Logs how many there were, and how many repeats.
+    """
+    table = table_path(data_dir, "pos_daily")
+    arrived = spark.read.parquet(table)
+    check_schema(arrived, S.POS_DAILY)
+    root = _stream_root(spark, table, f"ingest-{_tag(data_dir, str(late_days))}")
+    SI.ingest(SR.line_stream(spark, stream_source(table), max_files_per_trigger=max_files_per_trigger), root, late_days)
+    lines = SI.read_ingested(spark, root)
+    late, kept = SI.read_ingested(spark, root, "late").count(), lines.count()
+    log.info("of %d arrivals, %d were late and %d were repeats", arrived.count(), late, arrived.count() - late - kept)
+    return lines
