@@ -159,6 +159,23 @@ def test_class_names_hide_no_article(tree, page):
     assert main_text(f"<body>{page.format(*texts)}</body>", tree) == "\n".join(texts[:2])
 
 
+def test_names_words_and_neighbours_decide_together(tree):
+    """Equal blocks are text beside sentences and not between links; names that share a word with furniture hide no sentence."""
+    said, link = "The old bridge was built by monks a long time ago, and it still stands.", "<p><a href=/>More</a></p>"
+    assert main_text(f"<p>{said}</p><p>Not quite.</p><p>{said}</p>", tree) == f"{said}\nNot quite.\n{said}"
+    assert main_text(f"{link}<p>Not quite.</p>{link}<p>{said}</p>", tree) == said
+    page = "<article><p>{0}</p><div class=share-price><p>{0}</p></div><div class={1}><p>{2}</p></div></article>"
+    assert main_text(page.format(said, "share-tools", "Tell a friend"), tree) == f"{said}\n{said}"
+    assert main_text(page.format(said, "comment-list", said), tree) == f"{said}\n{said}"
+
+
+def test_very_long_and_empty_pages(tree):
+    long = " ".join(["stone"] * 200_000)
+    assert main_text(f"<nav><a href=/>Home</a></nav><article><p>{long}</p></article>", tree) == long
+    assert main_text("<div>" * 20_000 + "<article><p>Stone.</p></article>", tree) == "Stone."
+    assert main_text("<nav><a href=/>Home</a></nav>", tree) == ""
+
+
 def test_benchmark_items_are_found_wherever_they_stand(spark):
     words = random.Random(4)
     vocabulary = [f"w{k}" for k in range(400)]

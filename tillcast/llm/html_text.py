@@ -30,18 +30,23 @@ _EMPTY = frozenset("area base br col embed hr img input link meta param source t
 #: Elements that hold page furniture, and words in their class, id or role that say so.
 _FURNITURE_TAGS = frozenset("nav header footer aside form button dialog menu".split())
 _FURNITURE_WORDS = re.compile(
-    r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|header"
+    r"(?i)ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|header"
     r"|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|reply|respond|share|sharing|sidebar"
-    r"|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])"
+    r"|signup|social|sponsor\w*|subscribe|toolbar|widget"
+)
+#: Words in names that say nothing about what an element holds, besides those of one or two letters.
+_PLAIN_WORDS = frozenset(
+    "area article bar block body bottom box button buttons container content entry form global group inner item items left link links"
+    " list main outer page panel post posts primary right row secondary section site text title top wrap wrapper".split()
 )
 _BODY_TAGS = frozenset(("article", "main"))
 #: Elements whose class tells of the page's layout ("with-sidebar"), not of their own content.
 _LAYOUT_TAGS = frozenset(("html", "body", "main"))
 #: An article's class tells of its layout too ("comments-open"), unless it says that the article is a comment.
-_COMMENT = re.compile(r"(?i)(?:^|[\s_-])(?:comment|reply)(?:$|[\s_-])")
+_COMMENT = re.compile("(?i)comment|reply")
 _HEADER = re.compile("(?i)header")
 FEATURES = (
-    "words", "link_density", "words_before", "link_density_before", "words_after", "link_density_after", "in_furniture", "in_body",
+    "words", "link_density", "words_before", "link_density_before", "words_after", "link_density_after", "in_furniture", "in_body", "furniture_name",
 )
 
 
@@ -51,23 +56,23 @@ class Element:
 
     tag: str
     parent: Element | None = None
-    #: Whether its tag, and whether its names, make it furniture.
+    #: Whether its tag makes it furniture, and how much its names say so.
     by_tag: bool = False
-    by_name: bool = False
+    by_name: float = 0.0
     names: str = ""
     #: Whether an article began before it.
     late: bool = False
     body: bool = False
-    furniture: bool = False
 
 
 @dataclass
 class Block:
     """A run of text between block-level tags."""
 
-    furniture: bool
-    body: bool
     place: Element | None = None
+    furniture: bool = False
+    body: bool = False
+    name: float = 0.0
     pieces: list[str] = field(default_factory=list)
     linked: list[str] = field(default_factory=list)
     text: str = ""
@@ -75,6 +80,17 @@ class Block:
     link_density: float = 0.0
 
 
+def _furniture_share(names: str, furniture: re.Pattern = _FURNITURE_WORDS) -> float:
+    """The largest share of furniture words in any one name: 1 for "share-buttons", a half for "share-price"."""
+    shares = [0.0]
+    for name in names.split():
+        words = [w for w in re.split("[_-]+", name) if len(w) > 2 or furniture.fullmatch(w)]
+        found = sum(bool(furniture.fullmatch(w)) for w in words)
+        if found:
+            shares.append(found / (found + sum(not furniture.fullmatch(w) and w.lower() not in _PLAIN_WORDS for w in words)))
+    return max(shares)
+
+
 def text_blocks(html: str | None) -> list[Block]:
     """The page's text blocks in order, with character references decoded and white space made single spaces."""
     html = html or ""
@@ -84,7 +100,7 @@ def text_blocks(html: str | None) -> list[Block]:
     spared: set[str] = set()
     late = False
     links = at = 0
-    block = Block(False, False, page)
+    block = Block(page)
 
     def add(text: str) -> None:
         if text:
@@ -119,21 +135,22 @@ def text_blocks(html: str | None) -> list[Block]:
             headline = tag == "header" and around.body
             by_tag = tag in _FURNITURE_TAGS and not headline
             words = _COMMENT if tag == "article" else _FURNITURE_WORDS
-            by_name = bool(names and not headline and words.search(_HEADER.sub("", names) if around.body else names))
+            by_name = 0.0 if headline or not names else _furniture_share(_HEADER.sub("", names) if around.body else names, words)
             if tag in _BODY_TAGS or by_tag or by_name or tag in ("div", "section", "ul", "ol", "table"):
                 stack.append(Element(tag, around, by_tag, by_name, names, late, around.body or tag in _BODY_TAGS))
                 elements.append(stack[-1])
             if tag in _BODY_TAGS and not by_name:
                 late |= _spare_wrappers(stack[:-1], tag, spared) and tag == "article"
-        block = Block(False, False, stack[-1])
+        block = Block(stack[-1])
     add(html[at:])
     blocks.append(block)
 
     for e in elements[1:]:
-        e.furniture = e.by_tag or e.by_name or e.parent.furniture
+        e.by_tag |= e.parent.by_tag
+        e.by_name = max(e.by_name, e.parent.by_name)
     out = []
     for b in blocks:
-        b.furniture, b.body = b.place.furniture, b.place.body
+        b.furniture, b.body, b.name = b.place.by_tag, b.place.body, b.place.by_name
         b.text = _SPACE.sub(" ", unescape("".join(b.pieces))).strip()
         if b.text:
             b.words = len(b.text.split(" "))
@@ -154,24 +171,24 @@ def _spare_wrappers(around: list[Element], tag: str, spared: set[str]) -> bool:
         if e.by_name:
             if e.tag == "article" or (tag == "article" and e.late and e.names not in spared):
                 return False
-            e.by_name = False
+            e.by_name = 0.0
             spared.add(e.names)
     return True
 
 
 def block_features(blocks: list[Block]) -> list[list[float]]:
     """FEATURES of each block; a page's first and last blocks have empty neighbours."""
-    edge = Block(False, False)
+    edge = Block()
     around = zip([edge, *blocks], blocks, [*blocks[1:], edge], strict=False)
     return [
-        [float(x) for x in (b.words, b.link_density, p.words, p.link_density, n.words, n.link_density, b.furniture, b.body)] for p, b, n in around
+        [float(x) for x in (b.words, b.link_density, p.words, p.link_density, n.words, n.link_density, b.furniture, b.body, b.name)] for p, b, n in around
     ]
 
 
 Tree = tuple | bool
 
 
-def train_tree(spark: SparkSession, pages: tuple[tuple[str, tuple[str, ...]], ...] = LABELLED_PAGES, depth: int = 5) -> Tree:
+def train_tree(spark: SparkSession, pages: tuple[tuple[str, tuple[str, ...]], ...] = LABELLED_PAGES, depth: int = 8) -> Tree:
     """Fit a decision tree to the blocks of labelled pages: (html, texts of the blocks that are main text).
 
     Returns nested tuples (feature, threshold, tree up to it, tree above it), with True for main text.
@@ -181,7 +198,7 @@ def train_tree(spark: SparkSession, pages: tuple[tuple[str, tuple[str, ...]], ..
         blocks = text_blocks(html)
         rows += [(f, float(b.text in kept)) for f, b in zip(block_features(blocks), blocks, strict=True)]
     table = spark.createDataFrame(rows, "features array<double>, label double").coalesce(1)
-    learner = DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=2, seed=1)
+    learner = DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=5, seed=1)
     model = learner.fit(table.select(array_to_vector("features").alias("features"), "label"))
 
     def read(node) -> Tree:

@@ -1,10 +1,17 @@
-"""A small table of labelled pages, invented for training: each page with the texts of its main blocks."""
+"""A small table of labelled pages, invented for training: each page with the texts of its main blocks.
+
+Some are written out. The others are put together at random from parts whose label is known, so that each kind of block
+occurs among many neighbours. On half of them nothing marks the article, and names of elements may mislead.
+"""
+
+import random
+from itertools import count
 
 _LONG = "The river rose by two metres after a week of rain and flooded the lower fields near the old mill."
 _MORE = "Farmers moved their animals to higher ground while the council opened the school hall to families."
 _LAST = "Work on the new dam is to begin next spring, once the money has been agreed."
 
-LABELLED_PAGES = (
+_WRITTEN_PAGES = (
     (
         f"<body><nav><ul><li><a href=/>Home</a></li><li><a href=/n>News</a></li><li><a href=/s>Sport</a></li></ul></nav>"
         f"<div class=ad>Buy cheap boots today.</div><article><h1>Flood at the mill</h1><p>{_LONG}</p><p>Yes.</p><p>{_MORE}</p></article>"
@@ -35,3 +42,64 @@ LABELLED_PAGES = (
         (_MORE, _LONG, _LAST),
     ),
 )
+
+#: Names that say what an element holds, and names that only share a word with them.
+_FURNITURE_NAMES = ("ad", "comments", "cookie-notice", "sidebar", "share-buttons", "related", "newsletter-signup", "menu")
+_HALF_NAMES = ("share-price", "menu-review", "notice-period", "cookie-recipe", "promo-video", "social-history", "header-image", "related-work")
+_FURNITURE_TAGS = ("nav", "footer", "aside", "form", "header")
+
+
+def _random_pages(n: int, seed: int) -> list[tuple[str, tuple[str, ...]]]:
+    draw = random.Random(seed)
+    numbers = count()
+
+    def say(least: int, most: int) -> str:
+        """Words that occur nowhere else, as labels go by text."""
+        return " ".join(f"w{next(numbers)}" for _ in range(draw.randint(least, most)))
+
+    def link(text: str) -> str:
+        return f"<p><a href=/>{text}</a></p>"
+
+    def furniture(tags: tuple[str, ...] = _FURNITURE_TAGS) -> str:
+        inside = "".join(draw.choice((link(say(1, 4)), f"<p>{say(1, 40)}</p>")) for _ in range(draw.randint(1, 3)))
+        if draw.random() < 0.5:
+            tag = draw.choice(tags)
+            return f"<{tag}>{inside}</{tag}>"
+        return f"<div class={draw.choice(_FURNITURE_NAMES)}>{inside}</div>"
+
+    def menu() -> str:
+        """Links with short lines between them."""
+        return link(say(1, 4)) + "".join(f"<p>{say(1, 5)}</p>{link(say(1, 4))}" for _ in range(draw.randint(0, 3)))
+
+    def article() -> tuple[str, list[str]]:
+        """Everything in it is text, save for furniture and for short lines and links in elements with half a name."""
+        html, kept = "", []
+        for _ in range(draw.randint(1, 9)):
+            kind, name = draw.random(), draw.choice(_HALF_NAMES)
+            if kind < 0.12:
+                html += furniture(_FURNITURE_TAGS[:-1])  # an article's header is its headline
+            elif kind < 0.2:
+                html += f"<div class={name}>{draw.choice((link(say(1, 4)), f'<p>{say(1, 5)}</p>'))}</div>"
+            else:
+                text = say(12, 40) if kind < 0.3 else say(1, 40) if kind < 0.6 else say(1, 8)
+                html += f"<div class={name}><p>{text}</p></div>" if kind < 0.3 else link(text) if kind > 0.9 else f"<p>{text}</p>"
+                kept.append(text)
+        return f"<article>{html}</article>", kept
+
+    def bare_text() -> tuple[str, list[str]]:
+        """Sentences in no article, with short lines beside them."""
+        kept = [say(1, 8)] if draw.random() < 0.7 else []
+        for _ in range(draw.randint(1, 5)):
+            kept += [say(12, 40), *([say(1, 8)] if draw.random() < 0.4 else [])]
+        return "".join(f"<p>{t}</p>" for t in kept), kept
+
+    pages = []
+    for k in range(n):
+        html, kept = article() if k % 2 else bare_text()
+        around = [draw.choice((furniture, menu))() for _ in range(draw.randint(0, 4))]
+        cut = draw.randint(0, len(around))
+        pages.append(("".join([*around[:cut], html, *around[cut:]]), tuple(kept)))
+    return pages
+
+
+LABELLED_PAGES = (*_WRITTEN_PAGES, *_random_pages(400, seed=1))
