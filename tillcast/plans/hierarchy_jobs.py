@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillcast import schema as S
 from tillcast.operators.reconciliation import reconcile
-from tillcast.operators.rollup import daily_rollup
+from tillcast.operators.rollup import daily_rollup, lookback_filter
 from tillcast.plans.features import build_feature_table
 from tillcast.plans.sales_jobs import AS_OF
 from tillcast.session import cut_lineage, output_path
@@ -29,8 +29,8 @@ def with_groups(daily: DataFrame, stores: DataFrame, products: DataFrame) -> Dat
     )
 
 
-def _grouped_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    daily = daily_rollup(sales_lines(read_pos_daily(spark, data_dir))).select(*S.KEYS, "ds", "units")
+def _grouped_daily(spark: SparkSession, data_dir: str, pos: DataFrame | None = None) -> DataFrame:
+    daily = daily_rollup(sales_lines(pos or read_pos_daily(spark, data_dir))).select(*S.KEYS, "ds", "units")
     return with_groups(daily, read_stores(spark, data_dir), read_products(spark, data_dir))
 
 
@@ -69,9 +69,10 @@ def cross_series_features(spark: SparkSession, data_dir: str, as_of: str = AS_OF
 
     A value is NULL where the category or region is unknown.
     """
-    daily = _grouped_daily(spark, data_dir)
+    pos = read_pos_daily(spark, data_dir)
+    daily = _grouped_daily(spark, data_dir, lookback_filter(pos, as_of, S.LOOKBACK_DAYS + 7))  # the features' days and the week before
     rows = with_groups(
-        build_feature_table(read_pos_daily(spark, data_dir), as_of).select(*S.KEYS, "ds"),
+        build_feature_table(pos, as_of).select(*S.KEYS, "ds"),
         read_stores(spark, data_dir), read_products(spark, data_dir),
     )
     in_store = _last_week(daily.where(F.col("category") != UNKNOWN), ["store_id", "category"], "store_category_units_7")
