@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import itertools
 import random
 from collections import Counter
 
@@ -228,3 +230,45 @@ def test_sparse_sites_shrink_towards_the_level_above(spark):
     assert 0.3 < got["a", "z"] < 0.8  # one bad document says little
     assert overall < got["c", "x"] < 1
     assert got["a", "x"] > got["a", "y"]
+
+
+def test_url_verdicts_equal_a_walk_from_alias_to_alias(spark):
+    """Made-up addresses and redirects; verdicts are found again page by page with plain string functions."""
+    draw = random.Random(2)
+    urls = [f"https://{h}/{p}/{k}" for k, (h, p) in enumerate(itertools.product(("a.org", "b.net", "x.example.net", "example.com", "w.example.com", "c.io"), ("en", "de", "fr", "x")))]
+    aliases = [tuple(draw.sample(urls, 2)) for _ in range(14)]
+    rules = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
+
+    def own(url):
+        host, _, path = url.partition("://")[2].partition("/")
+        fits = [(len(r), v) for v, r in rules if f".{host}".endswith("." + r.partition("/")[0]) and f"/{path}".startswith("/" + r.partition("/")[2])]
+        return max(fits)[1] if fits else None
+
+    def verdict(url):
+        seen, todo = {url}, [url]
+        while todo:
+            at = todo.pop()
+            near = {b if a == at else a for a, b in aliases if at in (a, b)} - seen
+            seen |= near
+            todo += near
+        found = {own(u) for u in seen}
+        return own(url) or ("block" if "block" in found and "allow" not in found else "allow")
+
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in judge_urls(pages, rules, spark.createDataFrame(aliases, "url string, alias string")).collect()}
+    assert got == {k: verdict(u) for k, u in enumerate(urls)}
+    assert any(own(u) is None and verdict(u) == "block" for u in urls)
+
+
+def test_lookup_table_equals_turns_through_whole_preference_lists(spark):
+    names, size = [f"shard-{k}" for k in range(7)], 101
+    wishes = []
+    for name in names:
+        digest = hashlib.sha256(name.encode()).digest()
+        start, step = int.from_bytes(digest[:8], "big") % size, int.from_bytes(digest[8:16], "big") % (size - 1) + 1
+        wishes.append([(start + k * step) % size for k in range(size)])
+    owner = {}
+    for turn in range(size):
+        owner[next(slot for slot in wishes[turn % 7] if slot not in owner)] = turn % 7
+    assert lookup_table(names, size) == [owner[slot] for slot in range(size)]
+    assert assign_shards(spark.createDataFrame([], "id long"), ["id"], names, size).isEmpty()
