@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,6 +18,10 @@ from tillcast.plans.training import build_training_frame
 from tillcast.sources.tables import read_forecasts, read_pos_daily, read_score_requests, sales_lines
 
 
+#: Arrivals that a task sorts or groups at once, about: its memory doesn't grow with the table.
+ARRIVALS_A_TASK = 1_000_000
+
+
 def sales_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series and day, the till lines at their first arrival beside all arrivals.
 
@@ -25,10 +30,11 @@ def sales_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = read_pos_daily(spark, data_dir).select(
         "txn_id", "ingested_at", *S.KEYS, F.to_date("sale_date").alias("ds"), F.col("units_sold").alias("units")
     )
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(arrivals.count() / ARRIVALS_A_TASK))
     fields = [*S.KEYS, "ds", "units"]
-    first = arrivals.groupBy("txn_id").agg(F.min(F.struct("ingested_at", *fields)).alias("line")).select(*(f"line.{c}" for c in fields))
+    first = arrivals.repartition(tasks, "txn_id").groupBy("txn_id").agg(F.min(F.struct("ingested_at", *fields)).alias("line")).select(*(f"line.{c}" for c in fields))
     both = arrivals.select(*fields, F.lit(False).alias("first")).unionByName(first.withColumn("first", F.lit(True)))
-    return both.groupBy(*S.KEYS, "ds").agg(
+    return both.repartition(tasks, *S.KEYS, "ds").groupBy(*S.KEYS, "ds").agg(
         F.count_if("first").alias("lines"), F.sum(F.when(F.col("first"), F.col("units"))).alias("units"),
         F.count_if(~F.col("first")).alias("arrivals"), F.sum(F.when(~F.col("first"), F.col("units"))).alias("units_all"),
     )
