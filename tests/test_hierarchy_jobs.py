@@ -92,6 +92,16 @@ def test_replayed_months_compare_with_the_naive_forecast(spark, sf001):
     assert wmape[0] <= 1.25 * wmape[1]
 
 
+def test_replayed_months_share_one_rollup_of_the_sales(spark, sf0001, monkeypatch):
+    from tillcast.plans import features
+
+    calls = []
+    for module in (model_jobs, features):
+        monkeypatch.setattr(module, "daily_rollup", lambda sales, f=module.daily_rollup: calls.append(1) or f(sales))
+    rows = model_jobs.rolling_backtest(spark, sf0001, months=2, params=G.TreeParams(n_estimators=2, max_depth=2))
+    assert rows.select("as_of").distinct().count() == 2 and len(calls) == 1
+
+
 @pytest.fixture()
 def few_trees(monkeypatch):
     """Few trees, to keep the tests short."""
