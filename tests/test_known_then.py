@@ -26,6 +26,7 @@ def test_each_day_equals_the_feature_table_of_that_time(spark, folder, request):
     got = features_as_known(spark, data_dir)
     assert tuple(got.columns) == S.FEATURE_COLUMNS and len(expected) > 5
     assert compare(got.where(F.col("ds").isin(days)), expected) is None
+    pos.unpersist()
 
 
 def test_punctual_lines_give_the_feature_table(spark, sf0001, scratch_dir):
