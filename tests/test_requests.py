@@ -6,6 +6,8 @@ import datetime as dt
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from tillcast import schema as S
 from tillcast.operators.requests import answer_requests, decode_requests, request_items, request_status
 from tillcast.sources.tables import read_score_requests
@@ -116,3 +118,15 @@ def test_exact_copies_get_their_own_answer(spark):
 
     out = answer_requests(decode_requests(log).persist(), score).collect()
     assert len(out) == 2 and all(json.loads(r.response) == {"yhat": [1.0, 2.0, 0.0]} for r in out)
+
+
+def test_a_log_in_one_file_is_answered_by_several_tasks(spark):
+    log = log_frame(spark, BODIES * 20).coalesce(1)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        tasks = decode_requests(log).select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.set(setting, before)
+    assert tasks > 1

@@ -48,8 +48,10 @@ def decode_requests(log: DataFrame) -> DataFrame:
     element for a batch) and is NULL unless the request is 'ok'. A ``_row``
     id tells apart log rows that are exact copies of each other. Each body
     is parsed once, in its own projection, and every check reads the VARIANT.
+    The log is dealt out first: parsing and scoring cost far more than reading,
+    and a log that is one small file would keep a single task busy.
     """
-    parsed = log.select(
+    parsed = log.repartition("request_id", "received_at").select(
         F.monotonically_increasing_id().alias("_row"),
         "request_id",
         "received_at",
