@@ -70,3 +70,10 @@ def test_model_scoring_stays_in_the_jvm(spark, sf0001):
     model = G.fit_model(tf.train, G.TreeParams(n_estimators=2, max_depth=2))
     ops = operators(plan_of(G.score(model, tf.frame, ["ds"])))
     assert not any("Python" in op or "ArrowEval" in op for op in ops)
+
+
+def test_baseline_makes_no_pandas_frame_for_a_series(spark, sf0001):
+    from tillcast.operators.baseline import fit_baseline
+
+    plan = plan_of(fit_baseline(build_feature_table(read_pos_daily(spark, sf0001), "2025-12-31")))
+    assert "FlatMapGroupsInArrow" in plan and "InPandas" not in plan
