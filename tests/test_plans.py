@@ -77,3 +77,12 @@ def test_baseline_makes_no_pandas_frame_for_a_series(spark, sf0001):
 
     plan = plan_of(fit_baseline(build_feature_table(read_pos_daily(spark, sf0001), "2025-12-31")))
     assert "FlatMapGroupsInArrow" in plan and "InPandas" not in plan
+
+
+def test_model_scoring_makes_vectors_without_boxing_rows(spark):
+    from tillcast import schema as S
+
+    rows = spark.range(40).selectExpr("id % 2 AS y", *[f"CAST(id AS DOUBLE) AS {c}" for c in S.MODEL_INPUTS]).withColumnRenamed("y", S.LABEL_COL)
+    model = G.fit_model(rows, G.TreeParams(n_estimators=2, max_depth=2))
+    plan = G.score(model, rows, [])._jdf.queryExecution().optimizedPlan().toString()
+    assert "struct(" not in plan
