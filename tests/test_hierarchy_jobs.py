@@ -12,6 +12,7 @@ from tillcast import schema as S
 from tillcast.operators import gbt as G
 from tillcast.operators.metrics import error_metrics
 from tillcast.plans import hierarchy_jobs, model_jobs, profile_jobs, sales_jobs, serving_jobs
+from tillcast.sources.tables import read_pos_daily
 
 DAY = dt.datetime(2025, 1, 1)
 
@@ -118,6 +119,13 @@ def test_next_week_of_every_series(spark, sf0001, few_trees):
     assert any(r.yhat_baseline is not None for r in rows)
 
 
+def test_next_week_builds_the_features_once(spark, sf0001, few_trees, scratch_dir, monkeypatch):
+    read_pos_daily(spark, sf0001).write.parquet(f"{scratch_dir}/pos_daily.parquet")  # new files, for which no model is stored
+    calls, build = [], model_jobs.build_feature_table
+    monkeypatch.setattr(model_jobs, "build_feature_table", lambda *given: calls.append(1) or build(*given))
+    assert not model_jobs.weekly_forecast(spark, scratch_dir).isEmpty() and len(calls) == 1
+
+
 def test_published_version_answers_the_requests(spark, sf0001, few_trees, scratch_dir):
     newest = serving_jobs.latest_model(spark, sf0001).where("display_name = 'demand_gbt'").first().version
     registry = f"{scratch_dir}/registry"
